@@ -1,0 +1,22 @@
+"""Size-checked broadcasting.
+
+A join side is broadcast only after counting it against a row limit, so
+a lookup table that grows with the data falls back to a shuffle join
+instead of exhausting driver or executor memory. The count stops at
+``limit + 1`` rows, so the check itself is bounded.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup side may hold and still be broadcast.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df``."""
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
