@@ -15,6 +15,7 @@ from starmart.operators import model, reports
 from starmart.operators.joins import current_dimensions, star_join
 from starmart.operators.reports import REPORT_DIMENSIONS
 from starmart.plans.landed import Landed
+from starmart.plans.sql_parts import COUNTRIES, GOLD, KEYS, LATEST, SILVER, WITH_STAR, with_
 
 STAR_COLUMNS = (
     "date_key",
@@ -129,3 +130,79 @@ dim_product_job = dim_job("dim_product")
 
 def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return Landed(spark, root).gold["fact_sales"]
+
+
+# DuckDB statements of the same jobs, used by the tests as an independent check.
+
+STAR_JOIN_SQL = WITH_STAR + "\nSELECT " + ", ".join(STAR_COLUMNS) + " FROM star"
+
+REPORT_COUNTRY_PRODUCT_SQL = (
+    WITH_STAR
+    + """
+SELECT country, region, product, sum(sales) AS total_sales, sum(profit) AS total_profit,
+       sum(units_sold) AS total_units
+FROM star GROUP BY country, region, product"""
+)
+
+REPORT_SEGMENT_DISCOUNT_SQL = (
+    WITH_STAR
+    + """
+SELECT segment, discount_band, sum(sales) AS total_sales, sum(profit) AS total_profit,
+       CAST(sum(profit) AS DOUBLE) / count(profit) AS avg_profit
+FROM star GROUP BY segment, discount_band"""
+)
+
+REPORT_DAILY_SALES_SQL = (
+    WITH_STAR
+    + """
+SELECT date, year, month_name, day, sum(sales) AS total_sales, sum(profit) AS total_profit,
+       sum(units_sold) AS total_units
+FROM star GROUP BY date, year, month_name, day"""
+)
+
+REPORT_COUNTRY_POPULATION_SALES_SQL = (
+    WITH_STAR
+    + """
+SELECT country, population, sum(sales) AS total_sales, sum(profit) AS total_profit
+FROM star GROUP BY country, population"""
+)
+
+REPORT_COUNTRY_PRODUCT_FOR_BATCH_SQL = (
+    WITH_STAR
+    + """
+SELECT country, region, product, sum(sales) AS total_sales, sum(profit) AS total_profit,
+       sum(units_sold) AS total_units
+FROM star WHERE _ingestion_date = (SELECT max(batch_date) FROM batches)
+GROUP BY country, region, product"""
+)
+
+_GOLD = with_(LATEST, SILVER, COUNTRIES, KEYS, GOLD)
+
+DIM_DATE_SQL = _GOLD + "\nSELECT DISTINCT date_key, date, day, month_number, month_name, year FROM g_date"
+DIM_SEGMENT_SQL = _GOLD + "\nSELECT DISTINCT segment, segment_key FROM g_segment"
+DIM_DISCOUNT_BAND_SQL = _GOLD + "\nSELECT DISTINCT discount_band, discount_band_key FROM g_band"
+DIM_COUNTRY_SQL = (
+    _GOLD
+    + "\nSELECT DISTINCT country, region, official_language, currency, population, country_key FROM g_country"
+)
+DIM_PRODUCT_SQL = (
+    _GOLD + "\nSELECT DISTINCT product, manufacturing_price, sale_price, product_key FROM g_product"
+)
+FACT_SALES_SQL = _GOLD + "\nSELECT * FROM fact"
+
+CURRENT_DIMENSIONS_SQL = (
+    _GOLD
+    + """,
+versions AS (
+  SELECT 'dim_date' AS table_name, date_key::BIGINT AS key, _ingestion_date,
+         row(date, day, month_number, month_name, year)::VARCHAR AS t FROM g_date
+  UNION ALL SELECT 'dim_segment', segment_key, _ingestion_date, row(segment)::VARCHAR FROM g_segment
+  UNION ALL SELECT 'dim_discount_band', discount_band_key, _ingestion_date, row(discount_band)::VARCHAR FROM g_band
+  UNION ALL SELECT 'dim_country', country_key, _ingestion_date,
+         row(country, region, official_language, currency, population)::VARCHAR FROM g_country
+  UNION ALL SELECT 'dim_product', product_key, _ingestion_date,
+         row(product, manufacturing_price, sale_price)::VARCHAR FROM g_product
+)
+SELECT table_name, key, max(_ingestion_date) AS version_date, count(DISTINCT t) AS versions
+FROM versions GROUP BY table_name, key"""
+)
