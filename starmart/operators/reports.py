@@ -1,17 +1,28 @@
-"""The four business reports over the star join.
-
-Each report is one grouped aggregate: Spark computes partial sums in the
-stage that scans the fact and probes the broadcast dimensions, shuffles
-only the small partial results, and sorts the final groups. Sums of
-two-decimal money are exact ``decimal(28,2)``.
+"""The four business reports over the star schema.
+
+A report groups fact rows by dimension attributes. Instead of joining
+every fact row to its dimensions and then grouping, the fact is first
+aggregated by the dimension keys the report needs (map-side partial
+sums, one small shuffle), the small aggregate is joined to the current
+dimension versions, and the result is grouped again by attributes
+(several keys may share attributes, for example all unmatched keys share
+NULL). The sums are the same; the join touches one row per key
+combination instead of one per sale, so no join side has to be
+broadcast or shuffled at fact scale.
+
+Sums of two-decimal money are exact ``decimal(28,2)``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions each report reads, so the star join touches no others.
+from starmart.operators.model import DIMENSIONS
+
+TOTAL = "decimal(28,2)"
+
+# Dimensions each report reads, so no other dimension is touched.
 REPORT_DIMENSIONS = {
     "report_country_product": ("dim_country", "dim_product"),
     "report_segment_discount": ("dim_segment", "dim_discount_band"),
@@ -25,40 +36,59 @@ def order_report(df: DataFrame, measure: str, tie_break) -> DataFrame:
     return df.orderBy(F.desc_nulls_last(measure), *[F.asc_nulls_last(c) for c in tie_break])
 
 
-def _totals(*names: str) -> list[Column]:
-    cols = {
-        "total_sales": F.sum("sales").alias("total_sales"),
-        "total_profit": F.sum("profit").alias("total_profit"),
-        "total_units": F.sum("units_sold").alias("total_units"),
-    }
-    return [cols[n] for n in names]
+def star_aggregate(fact: DataFrame, dims: dict[str, DataFrame], group_by) -> DataFrame:
+    """Sales, profit, units and profit count per attribute group.
+
+    ``dims`` maps dimension names to their current versions (one row per
+    key). Returns ``group_by`` columns plus ``total_sales``,
+    ``total_profit``, ``total_units`` and ``profit_rows``.
+    """
+    keys = [DIMENSIONS[name][0] for name in dims]
+    partial = fact.groupBy(*keys).agg(
+        F.sum("sales").alias("s"),
+        F.sum("profit").alias("p"),
+        F.sum("units_sold").alias("u"),
+        F.count("profit").alias("n"),
+    )
+    for name, dim in dims.items():
+        key, _, attrs = DIMENSIONS[name]
+        partial = partial.join(dim.select(key, *attrs), key, "left")
+    return partial.groupBy(*group_by).agg(
+        F.sum("s").cast(TOTAL).alias("total_sales"),
+        F.sum("p").cast(TOTAL).alias("total_profit"),
+        F.sum("u").alias("total_units"),
+        F.sum("n").alias("profit_rows"),
+    )
 
 
-def report_country_product(star: DataFrame) -> DataFrame:
+def report_country_product(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     keys = ["country", "region", "product"]
-    out = star.groupBy(*keys).agg(*_totals("total_sales", "total_profit", "total_units"))
+    out = star_aggregate(fact, dims, keys).select(*keys, "total_sales", "total_profit", "total_units")
     return order_report(out, "total_sales", keys)
 
 
-def report_segment_discount(star: DataFrame) -> DataFrame:
-    """Average profit is the profit sum as double over non-NULL profits."""
+def report_segment_discount(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Average profit is the profit sum as double over the rows with a profit."""
     keys = ["segment", "discount_band"]
-    out = star.groupBy(*keys).agg(
-        *_totals("total_sales", "total_profit"),
-        (F.sum("profit").cast("double") / F.count("profit")).alias("avg_profit"),
+    out = star_aggregate(fact, dims, keys).select(
+        *keys,
+        "total_sales",
+        "total_profit",
+        (F.col("total_profit").cast("double") / F.col("profit_rows")).alias("avg_profit"),
     )
     return order_report(out, "avg_profit", keys)
 
 
-def report_daily_sales(star: DataFrame) -> DataFrame:
+def report_daily_sales(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per sale day (derived from the date itself); undated facts form one NULL group."""
     keys = ["date", "year", "month_name", "day"]
-    out = star.groupBy(*keys).agg(*_totals("total_sales", "total_profit", "total_units"))
+    out = star_aggregate(fact, dims, keys).select(*keys, "total_sales", "total_profit", "total_units")
     return out.orderBy(F.asc_nulls_last("date"))
 
 
-def report_country_population_sales(star: DataFrame) -> DataFrame:
+def report_country_population_sales(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     keys = ["country", "population"]
-    out = star.groupBy(*keys).agg(*_totals("total_sales", "total_profit"))
+    out = star_aggregate(fact, dims, keys).select(*keys, "total_sales", "total_profit")
     return order_report(out, "total_sales", keys)
 
 
@@ -68,3 +98,8 @@ REPORTS = {
     "report_daily_sales": report_daily_sales,
     "report_country_population_sales": report_country_population_sales,
 }
+
+
+def build_report(name: str, fact: DataFrame, current: dict[str, DataFrame]) -> DataFrame:
+    """Report ``name`` from the fact and current dimension versions."""
+    return REPORTS[name](fact, {d: current[d] for d in REPORT_DIMENSIONS[name]})

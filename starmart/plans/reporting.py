@@ -55,7 +55,10 @@ def star(landed: Landed, names=None, fact: DataFrame | None = None) -> DataFrame
 
 
 def report(landed: Landed, name: str, fact: DataFrame | None = None) -> DataFrame:
-    return reports.REPORTS[name](star(landed, REPORT_DIMENSIONS[name], fact))
+    gold = landed.gold
+    fact = gold["fact_sales"] if fact is None else fact
+    current = current_dimensions({d: gold[d] for d in REPORT_DIMENSIONS[name]})
+    return reports.build_report(name, fact, current)
 
 
 def star_join_job(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "_ingestion_date"
@@ -66,15 +66,37 @@ def append_partitions(df: DataFrame, path: str, by: str = BATCH, fmt: str = "par
     df.hint("rebalance", by).write.mode("append").partitionBy(by).format(fmt).save(path)
 
 
-def replace_batch(df: DataFrame, path: str, batch_value, by: str = BATCH, fmt: str = "parquet") -> None:
+def replace_batch(df: DataFrame, path: str, batch_value, by: str = BATCH, fmt: str = "parquet") -> int:
     """Replace exactly one batch partition with ``df``'s rows (possibly none).
 
     Writing the partition folder itself clears a batch even when the new
     rows are empty, which a dynamic overwrite would leave untouched.
+    Returns the rows written, counted while writing.
     """
     target = f"{path.rstrip('/')}/{by}={batch_value}"
     rows = df.drop(by) if by in df.columns else df
-    rows.write.mode("overwrite").format(fmt).save(target)
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(target)
+    return seen.get["rows"]
+
+
+def write_batches(df: DataFrame, path: str, batches=None, by: str = BATCH, fmt: str = "parquet") -> int:
+    """Replace the batches in ``df``, and clear listed ``batches`` it has no rows for.
+
+    One distributed write replaces every batch present (dynamic partition
+    overwrite). A batch in ``batches`` that ends up with no rows is then
+    replaced by an empty partition, so a rerun never leaves stale rows.
+    The set of batches written is collected while writing (it is bounded
+    by the number of processing dates). Returns the rows written.
+    """
+    seen = Observation()
+    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(F.col(by)).alias("batches"))
+    write_partitions(observed, path, by, "partition", fmt)
+    metrics = seen.get
+    written = {str(b) for b in metrics["batches"]}
+    for b in sorted({str(x) for x in (batches or [])} - written):
+        replace_batch(df.limit(0), path, b, by, fmt)
+    return metrics["rows"]
 
 
 def read_table(spark: SparkSession, path: str, by: str = BATCH, fmt: str = "parquet") -> DataFrame:
@@ -86,8 +108,38 @@ def read_table(spark: SparkSession, path: str, by: str = BATCH, fmt: str = "parq
 
 
 def read_partition(spark: SparkSession, path: str, batch_value, by: str = BATCH, fmt: str = "parquet") -> DataFrame:
-    """Rows of one batch; the filter on the partition column prunes the other folders."""
-    return read_table(spark, path, by, fmt).where(F.col(by) == F.lit(str(batch_value)).cast("date"))
+    """Rows of one batch, reading only that partition's folder.
+
+    The folder is opened directly (with ``basePath`` so the partition
+    column is kept), so neither the other partitions' files nor their
+    folder listing are touched. A missing batch gives no rows.
+    """
+    return read_partitions(spark, path, [batch_value], by, fmt)
+
+
+# Up to this many batches are read by opening their folders directly; more
+# are read through the table with a partition filter.
+DIRECT_READ_LIMIT = 32
+
+
+def read_partitions(spark: SparkSession, path: str, batch_values, by: str = BATCH, fmt: str = "parquet") -> DataFrame:
+    """Rows of the listed batches only.
+
+    A few batches are read by opening just their folders; many are read
+    through the whole table, where the partition filter prunes the rest.
+    """
+    batch_values = [str(v) for v in batch_values]
+    if len(batch_values) > DIRECT_READ_LIMIT:
+        full = read_table(spark, path, by, fmt)
+        return full.where(F.col(by).isin([F.lit(v).cast("date") for v in batch_values]))
+    root = path.rstrip("/")
+    wanted = [f"{root}/{by}={v}" for v in batch_values]
+    present = [p for p in wanted if table_exists(spark, p)]
+    if not present:
+        full = read_table(spark, path, by, fmt)
+        return full.where(F.lit(False))
+    df = spark.read.format(fmt).option("basePath", root).load(*present)
+    return df.withColumn(by, F.col(by).cast("date"))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
