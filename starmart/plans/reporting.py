@@ -209,3 +209,50 @@ versions AS (
 SELECT table_name, key, max(_ingestion_date) AS version_date, count(DISTINCT t) AS versions
 FROM versions GROUP BY table_name, key"""
 )
+
+
+def _measure(df: DataFrame, check: str, side: str, value) -> DataFrame:
+    return df.agg(value.cast("decimal(38,2)").alias("value")).select(
+        F.lit(check).alias("check_name"), F.lit(side).alias("side"), "value"
+    )
+
+
+def reconcile_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Checks that the star and reports add up, as (expected, actual, ok) per check.
+
+    Each side is a one-row aggregate; all are unioned and paired by check
+    name, so the whole reconciliation is one lazy plan.
+    """
+    landed = Landed(spark, root)
+    silver = landed.silver
+    gold = landed.gold
+    fact = gold["fact_sales"]
+    joined = star(landed)
+    current = current_dimensions({d: gold[d] for d in gold if d != "fact_sales"})
+    built = {name: reports.build_report(name, fact, current) for name in reports.REPORTS}
+    n = F.count(F.lit(1))
+    fact_sales = F.sum("sales")
+    parts = [
+        _measure(silver, "fact_rows", "expected", n),
+        _measure(fact, "fact_rows", "actual", n),
+        _measure(fact, "join_rows", "expected", n),
+        _measure(joined, "join_rows", "actual", n),
+        _measure(fact, "country_product_profit", "expected", F.sum("profit")),
+        _measure(built["report_country_product"], "country_product_profit", "actual", F.sum("total_profit")),
+    ]
+    for check, name in (
+        ("country_product_sales", "report_country_product"),
+        ("segment_discount_sales", "report_segment_discount"),
+        ("daily_sales_sales", "report_daily_sales"),
+        ("country_population_sales", "report_country_population_sales"),
+    ):
+        parts.append(_measure(fact, check, "expected", fact_sales))
+        parts.append(_measure(built[name], check, "actual", F.sum("total_sales")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    paired = out.groupBy("check_name").agg(
+        F.max(F.when(F.col("side") == "expected", F.col("value"))).alias("expected"),
+        F.max(F.when(F.col("side") == "actual", F.col("value"))).alias("actual"),
+    )
+    return paired.withColumn("ok", F.col("expected").eqNullSafe(F.col("actual")))

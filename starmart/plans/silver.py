@@ -49,7 +49,7 @@ SILVER_COUNTRIES_COLUMNS = (
 )
 
 
-def silver_sales(latest: DataFrame, aliases: DataFrame, source: str = DATA_SOURCE) -> DataFrame:
+def silver_sales(latest: DataFrame, aliases: DataFrame, source: str = DATA_SOURCE, keep=()) -> DataFrame:
     """Clean landed sales lines (already reduced to each file's latest landing).
 
     - ``date``: ``sale_date`` as yyyy-MM-dd, else dd/MM/yyyy, else NULL;
@@ -61,6 +61,8 @@ def silver_sales(latest: DataFrame, aliases: DataFrame, source: str = DATA_SOURC
       zero or NULL price;
     - money as ``decimal(18,2)``; ``year`` from ``year_number``;
     - ``_ingestion_date`` is the file's batch date, never the sale date.
+
+    ``keep`` names input columns to carry along (for example lineage).
     """
     kept = drop_incomplete(latest, ("country", "product"))
     mapped = canonicalize_values(kept, "country", aliases)
@@ -77,6 +79,7 @@ def silver_sales(latest: DataFrame, aliases: DataFrame, source: str = DATA_SOURC
         parse_date("sale_date").alias("date"),
         batch_date("source_file").alias("_ingestion_date"),
         F.lit(source).alias("_data_source"),
+        *keep,
     )
 
 
