@@ -109,7 +109,8 @@ class Lakehouse:
             if self.gold_mode == "append":
                 seen = Observation()
                 storage.append_partitions(df.observe(seen, F.count(F.lit(1)).alias("rows")), self.path(name))
-                counts[name] = seen.get["rows"]
+                metrics = storage.observed_metrics(seen)
+                counts[name] = metrics["rows"] if metrics else df.count()
             else:
                 counts[name] = self.write(df, name, run_date, batches)
             if on_step:
@@ -132,7 +133,8 @@ class Lakehouse:
         for name, df in self.reports().items():
             seen = Observation()
             write_single_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{folder}/{name}")
-            counts[name] = seen.get["rows"]
+            metrics = storage.observed_metrics(seen)
+            counts[name] = metrics["rows"] if metrics else df.count()
         return counts
 
     def mark_done(self, run_date) -> None:

@@ -77,7 +77,8 @@ def replace_batch(df: DataFrame, path: str, batch_value, by: str = BATCH, fmt: s
     rows = df.drop(by) if by in df.columns else df
     seen = Observation()
     rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(target)
-    return seen.get["rows"]
+    metrics = observed_metrics(seen)
+    return metrics["rows"] if metrics else rows.count()
 
 
 def write_batches(df: DataFrame, path: str, batches=None, by: str = BATCH, fmt: str = "parquet") -> int:
@@ -92,16 +93,34 @@ def write_batches(df: DataFrame, path: str, batches=None, by: str = BATCH, fmt:
     seen = Observation()
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"), F.collect_set(F.col(by)).alias("batches"))
     write_partitions(observed, path, by, "partition", fmt)
-    metrics = seen.get
+    metrics = observed_metrics(seen)
+    if metrics is None:
+        counts = df.groupBy(by).count().collect()
+        metrics = {"rows": sum(r[1] for r in counts), "batches": [r[0] for r in counts]}
     written = {str(b) for b in metrics["batches"]}
     for b in sorted({str(x) for x in (batches or [])} - written):
         replace_batch(df.limit(0), path, b, by, fmt)
     return metrics["rows"]
 
 
-def read_table(spark: SparkSession, path: str, by: str = BATCH, fmt: str = "parquet") -> DataFrame:
-    """The whole stored table; the partition column comes back as a date."""
-    df = spark.read.format(fmt).load(path)
+def observed_metrics(seen: Observation):
+    """Metrics gathered while writing, or None when Spark reported none."""
+    try:
+        return seen.get
+    except Exception:
+        return None
+
+
+def read_table(spark: SparkSession, path: str, by: str = BATCH, fmt: str = "parquet", schema=None) -> DataFrame:
+    """The whole stored table; the partition column comes back as a date.
+
+    With ``schema`` (which must include the partition column) an emptied
+    table reads as no rows instead of failing schema inference.
+    """
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load(path)
     if by in df.columns:
         df = df.withColumn(by, F.col(by).cast("date"))
     return df
