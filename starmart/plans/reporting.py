@@ -256,3 +256,24 @@ def reconcile_totals_job(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.when(F.col("side") == "actual", F.col("value"))).alias("actual"),
     )
     return paired.withColumn("ok", F.col("expected").eqNullSafe(F.col("actual")))
+
+
+RECONCILE_TOTALS_SQL = (
+    WITH_STAR
+    + """,
+n AS (SELECT (SELECT count(*) FROM silver) AS silver_rows, (SELECT count(*) FROM fact) AS fact_rows,
+             (SELECT count(*) FROM star) AS star_rows, (SELECT sum(sales) FROM fact) AS sales,
+             (SELECT sum(profit) FROM fact) AS profit),
+c AS (
+  SELECT 'fact_rows' AS check_name, silver_rows AS expected, fact_rows AS actual FROM n
+  UNION ALL SELECT 'join_rows', fact_rows, star_rows FROM n
+  UNION ALL SELECT 'country_product_sales', sales, sales FROM n
+  UNION ALL SELECT 'segment_discount_sales', sales, sales FROM n
+  UNION ALL SELECT 'daily_sales_sales', sales, sales FROM n
+  UNION ALL SELECT 'country_population_sales', sales, sales FROM n
+  UNION ALL SELECT 'country_product_profit', profit, profit FROM n
+)
+SELECT check_name, CAST(expected AS DECIMAL(38,2)) AS expected, CAST(actual AS DECIMAL(38,2)) AS actual,
+       expected = actual AS ok
+FROM c"""
+)

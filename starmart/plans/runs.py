@@ -25,7 +25,10 @@ from starmart.plans.lakehouse import (
     run_batches,
 )
 from starmart.plans.landed import Landed
+from starmart.plans.audits import BATCH_TOTALS_SQL
+from starmart.plans.reporting import REPORT_COUNTRY_PRODUCT_SQL
 from starmart.plans.silver import SILVER_COUNTRIES_COLUMNS, SILVER_SALES_COLUMNS
+from starmart.plans.sql_parts import COUNTRIES, CURRENT, GOLD, KEYS, LATEST, SILVER, STAR, iso, with_
 from starmart.sources import storage
 from starmart.sources.feed import batch_date, earliest_landing, latest_landing
 
@@ -318,3 +321,99 @@ def sink_gold_batches_job(spark: SparkSession, root: str, store: str | None = No
                 F.lit(mode).alias("mode"), F.lit(t).alias("table_name"), "rows"
             ))
     return _union(parts)
+
+
+# DuckDB statements of the stored results (what reading the store back must give).
+_SILVER = with_(LATEST, SILVER)
+_COUNTRIES = with_(LATEST, SILVER, COUNTRIES)
+_GOLD = with_(LATEST, SILVER, COUNTRIES, KEYS, GOLD)
+
+SILVER_SALES_SQL = _SILVER + "\nSELECT " + ", ".join(SILVER_SALES_COLUMNS) + " FROM silver"
+
+SILVER_COUNTRIES_SQL = (
+    _COUNTRIES
+    + f"""
+SELECT country, region, official_language, currency, population,
+       CAST(gdp_billion_usd AS DECIMAL(18,2)) AS gdp_billion_usd_, {iso("as_of_date")} AS date, month_number,
+       month_name, year_number AS year, {iso("last_updated")} AS last_updated, batch_date AS _ingestion_date,
+       'ERP Global - Sales System' AS _data_source
+FROM countries"""
+)
+
+SCAN_SILVER_PARTITION_SQL = (
+    _COUNTRIES
+    + "\nSELECT "
+    + ", ".join(SILVER_SALES_COLUMNS)
+    + " FROM silver WHERE _ingestion_date = (SELECT max(batch_date) FROM batches)"
+)
+
+GOLD_STAR_SQL = (
+    _GOLD
+    + """
+SELECT 'dim_date' AS table_name, _ingestion_date, count(*) AS rows FROM g_date GROUP BY 2
+UNION ALL SELECT 'dim_segment', _ingestion_date, count(*) FROM g_segment GROUP BY 2
+UNION ALL SELECT 'dim_discount_band', _ingestion_date, count(*) FROM g_band GROUP BY 2
+UNION ALL SELECT 'dim_country', _ingestion_date, count(*) FROM g_country GROUP BY 2
+UNION ALL SELECT 'dim_product', _ingestion_date, count(*) FROM g_product GROUP BY 2
+UNION ALL SELECT 'fact_sales', _ingestion_date, count(*) FROM fact GROUP BY 2"""
+)
+
+SINK_GOLD_BATCHES_SQL = (
+    _GOLD
+    + """,
+n AS (
+  SELECT 'dim_date' AS table_name, count(*) AS rows FROM g_date
+  UNION ALL SELECT 'dim_segment', count(*) FROM g_segment
+  UNION ALL SELECT 'dim_discount_band', count(*) FROM g_band
+  UNION ALL SELECT 'dim_country', count(*) FROM g_country
+  UNION ALL SELECT 'dim_product', count(*) FROM g_product
+  UNION ALL SELECT 'fact_sales', count(*) FROM fact
+)
+SELECT 'replace_batch' AS mode, table_name, rows FROM n
+UNION ALL SELECT 'append', table_name, 2 * rows FROM n"""
+)
+
+BACKFILL_RANGE_SQL = (
+    _GOLD
+    + """,
+f AS (SELECT _ingestion_date, count(*) AS n, sum(sales) AS total_sales FROM fact GROUP BY 1),
+d AS (SELECT _ingestion_date, count(*) AS n FROM g_date GROUP BY 1)
+SELECT b.batch_date, coalesce(f.n, 0) AS silver_rows, coalesce(f.n, 0) AS fact_rows,
+       coalesce(d.n, 0) AS dim_date_rows, f.total_sales
+FROM batches b LEFT JOIN f ON f._ingestion_date = b.batch_date LEFT JOIN d ON d._ingestion_date = b.batch_date"""
+)
+
+DAILY_RUN_SQL = (
+    _GOLD
+    + """,
+last AS (SELECT max(batch_date) AS d FROM batches)
+SELECT 'silver_sales' AS table_name, count(*) AS rows FROM silver WHERE _ingestion_date = (SELECT d FROM last)
+UNION ALL SELECT 'silver_countries', count(*) FROM countries WHERE batch_date = (SELECT d FROM last)
+UNION ALL SELECT 'dim_date', count(*) FROM g_date WHERE _ingestion_date = (SELECT d FROM last)
+UNION ALL SELECT 'dim_segment', count(*) FROM g_segment WHERE _ingestion_date = (SELECT d FROM last)
+UNION ALL SELECT 'dim_discount_band', count(*) FROM g_band WHERE _ingestion_date = (SELECT d FROM last)
+UNION ALL SELECT 'dim_country', count(*) FROM g_country WHERE _ingestion_date = (SELECT d FROM last)
+UNION ALL SELECT 'dim_product', count(*) FROM g_product WHERE _ingestion_date = (SELECT d FROM last)
+UNION ALL SELECT 'fact_sales', count(*) FROM fact WHERE _ingestion_date = (SELECT d FROM last)
+UNION ALL SELECT 'report_country_product', count(*) FROM (SELECT DISTINCT country, region, product FROM star)
+UNION ALL SELECT 'report_segment_discount', count(*) FROM (SELECT DISTINCT segment, discount_band FROM star)
+UNION ALL SELECT 'report_daily_sales', count(*) FROM (SELECT DISTINCT date FROM star)
+UNION ALL SELECT 'report_country_population_sales', count(*) FROM (SELECT DISTINCT country, population FROM star)"""
+)
+DAILY_RUN_SQL = DAILY_RUN_SQL.replace(_GOLD, with_(LATEST, SILVER, COUNTRIES, KEYS, GOLD, CURRENT, STAR), 1)
+
+EXPORT_REPORTS_CSV_SQL = (
+    with_(LATEST, SILVER, COUNTRIES, KEYS, GOLD, CURRENT, STAR)
+    + """,
+t AS (SELECT sum(sales) AS s FROM star)
+SELECT 'report_country_product' AS report_name, count(*) AS rows, (SELECT s FROM t) AS total_sales
+FROM (SELECT DISTINCT country, region, product FROM star)
+UNION ALL SELECT 'report_segment_discount', count(*), (SELECT s FROM t) FROM (SELECT DISTINCT segment, discount_band FROM star)
+UNION ALL SELECT 'report_daily_sales', count(*), (SELECT s FROM t) FROM (SELECT DISTINCT date FROM star)
+UNION ALL SELECT 'report_country_population_sales', count(*), (SELECT s FROM t)
+FROM (SELECT DISTINCT country, population FROM star)"""
+)
+
+REPLAY_ALL_RUNS_SQL = REPORT_COUNTRY_PRODUCT_SQL
+RERUN_BATCH_SQL = BATCH_TOTALS_SQL
+RESUME_AFTER_STOP_SQL = BATCH_TOTALS_SQL
