@@ -102,9 +102,9 @@ class Lakehouse:
         return storage.write_batches(df, self.path(table), batches)
 
     def store_gold(self, tables: dict[str, DataFrame], run_date=None, batches=None, on_step=None) -> dict[str, int]:
-        """Store the five dimensions, then the fact last."""
+        """Store the dimensions given, then the fact last."""
         counts = {}
-        for name in GOLD_TABLES:
+        for name in [t for t in GOLD_TABLES if t in tables]:
             df = tables[name]
             if self.gold_mode == "append":
                 seen = Observation()
@@ -138,19 +138,22 @@ class Lakehouse:
         return counts
 
     def mark_done(self, run_date) -> None:
-        row = self.spark.range(1).select(F.lit(as_date(run_date).isoformat()).alias("run_date"))
-        self.write(row, "runs", run_date)
+        self.record_done([run_date])
 
     def record_done(self, dates) -> None:
-        """Mark many batches complete in one write."""
-        rows = [(as_date(d).isoformat(), as_date(d)) for d in dates]
-        done = self.spark.createDataFrame(rows, "run_date string, _ingestion_date date")
-        self.write(done, "runs", batches=[r[0] for r in rows])
+        """Append completed batch dates to the run ledger (one small file per call).
+
+        The ledger only grows; a date recorded twice is still one date.
+        """
+        rows = [(as_date(d),) for d in dates]
+        if rows:
+            done = self.spark.createDataFrame(rows, "run_date date").coalesce(1)
+            done.write.mode("append").parquet(self.path("runs"))
 
     def done_dates(self) -> set[dt.date]:
         if not self.exists("runs"):
             return set()
-        return {r[0] for r in self.table("runs").select("_ingestion_date").distinct().collect()}
+        return {r[0] for r in self.spark.read.parquet(self.path("runs")).distinct().collect()}
 
 
 def _batch_frame(spark: SparkSession, dates: Iterable) -> DataFrame:
@@ -216,6 +219,7 @@ def load_batches(
     dates: Iterable | None = None,
     record: bool = True,
     land: bool = True,
+    tables=SILVER_TABLES + GOLD_TABLES,
 ) -> list[dt.date]:
     """Process many batch dates at once through landing, silver and gold.
 
@@ -226,7 +230,9 @@ def load_batches(
     skipped. With ``record`` the batches are marked complete in the run
     ledger. With ``land`` the files are landed as CSV and silver is read
     from them; without it silver is cleaned straight from the feed rows.
-    Returns the batch dates processed.
+    ``tables`` names the stored tables to write; gold is built from stored
+    silver when silver is written, else from silver cleaned in the same
+    plan. Returns the batch dates processed.
     """
     from starmart.sources.feed import batch_dates
 
@@ -246,11 +252,17 @@ def load_batches(
         source = house.scan_landed().where(batch_date().isin(processed))
     else:
         source = latest_landing(rows)
-    house.write(silver_sales(source, aliases), "silver_sales", batches=processed)
-    house.write(silver_countries(batches, snapshots, aliases), "silver_countries", batches=processed)
-    silver = storage.read_partitions(spark, house.path("silver_sales"), processed)
-    countries = storage.read_partitions(spark, house.path("silver_countries"), processed)
-    house.store_gold(gold_tables(silver, countries), batches=processed)
+    sales = silver_sales(source, aliases)
+    countries = silver_countries(batches, snapshots, aliases)
+    if "silver_sales" in tables:
+        house.write(sales, "silver_sales", batches=processed)
+        sales = storage.read_partitions(spark, house.path("silver_sales"), processed)
+    if "silver_countries" in tables:
+        house.write(countries, "silver_countries", batches=processed)
+        countries = storage.read_partitions(spark, house.path("silver_countries"), processed)
+    gold = [t for t in GOLD_TABLES if t in tables]
+    if gold:
+        house.store_gold({k: v for k, v in gold_tables(sales, countries).items() if k in gold}, batches=processed)
     if record:
         house.record_done(processed)
     return processed

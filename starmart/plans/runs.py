@@ -25,11 +25,14 @@ from starmart.plans.lakehouse import (
     run_batches,
 )
 from starmart.plans.landed import Landed
+from starmart.operators.joins import current_dimensions
+from starmart.operators.reports import REPORTS, build_report
 from starmart.plans.audits import BATCH_TOTALS_SQL
 from starmart.plans.reporting import REPORT_COUNTRY_PRODUCT_SQL
 from starmart.plans.silver import SILVER_COUNTRIES_COLUMNS, SILVER_SALES_COLUMNS
 from starmart.plans.sql_parts import COUNTRIES, CURRENT, GOLD, KEYS, LATEST, SILVER, STAR, iso, with_
 from starmart.sources import storage
+from starmart.sources.csv import scan_csv, write_single_csv
 from starmart.sources.feed import batch_date, earliest_landing, latest_landing
 
 
@@ -52,7 +55,7 @@ def silver_sales_job(spark: SparkSession, root: str, store: str | None = None) -
     """Land every batch as CSV, clean it into silver (partitioned by batch), read it back."""
     landed = Landed(spark, root)
     house = _house(spark, "silver-sales", store)
-    load_batches(house, landed.feed, landed.aliases, landed.snapshots)
+    load_batches(house, landed.feed, landed.aliases, landed.snapshots, record=False, tables=("silver_sales",))
     return house.table("silver_sales").select(*SILVER_SALES_COLUMNS)
 
 
@@ -60,7 +63,9 @@ def silver_countries_job(spark: SparkSession, root: str, store: str | None = Non
     """The snapshot in effect for every batch date, stored as silver countries."""
     landed = Landed(spark, root)
     house = _house(spark, "silver-countries", store)
-    load_batches(house, landed.feed, landed.aliases, landed.snapshots)
+    load_batches(
+        house, landed.feed, landed.aliases, landed.snapshots, record=False, land=False, tables=("silver_countries",)
+    )
     return house.table("silver_countries").select(*SILVER_COUNTRIES_COLUMNS)
 
 
@@ -68,7 +73,9 @@ def scan_silver_partition_job(spark: SparkSession, root: str, run_date=None, sto
     """Store silver for all batches, then read back one batch's partition only."""
     landed = Landed(spark, root)
     house = _house(spark, "silver-partition", store)
-    load_batches(house, landed.feed, landed.aliases, landed.snapshots)
+    load_batches(
+        house, landed.feed, landed.aliases, landed.snapshots, record=False, land=False, tables=("silver_sales",)
+    )
     run_date = run_date or landed.max_batch_date()
     return house.batch("silver_sales", run_date).select(*SILVER_SALES_COLUMNS)
 
@@ -88,7 +95,7 @@ def gold_star_job(spark: SparkSession, root: str, store: str | None = None) -> D
     """Store the five dimensions and the fact per batch; rows stored per table and batch."""
     landed = Landed(spark, root)
     house = _house(spark, "gold-star", store)
-    load_batches(house, landed.feed, landed.aliases, landed.snapshots, land=False)
+    load_batches(house, landed.feed, landed.aliases, landed.snapshots, record=False, land=False, tables=GOLD_TABLES)
     return stored_counts(house)
 
 
@@ -152,8 +159,6 @@ def replay_all_runs_job(spark: SparkSession, root: str, store: str | None = None
 
     Returns the country-product report read from the final state.
     """
-    from starmart.operators.reports import build_report
-
     landed = Landed(spark, root)
     house = _house(spark, "replay", store)
     dates = _dates(landed)
@@ -270,15 +275,19 @@ def backfill_range_job(spark: SparkSession, root: str, start_date=None, end_date
 
 
 def export_reports_csv_job(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
-    """Store all batches, export the four reports to the run date's folder, read them back."""
-    from starmart.sources.csv import scan_csv
+    """Export the four reports over all batches to the run date's folder and read them back.
 
+    Each report is one headed CSV file with its rows in the report's order;
+    the result gives each file's data lines and its total sales.
+    """
     landed = Landed(spark, root)
     house = _house(spark, "export", store)
-    load_batches(house, landed.feed, landed.aliases, landed.snapshots, land=False)
     run_date = as_date(run_date or landed.max_batch_date())
-    house.export_reports(run_date)
+    gold = landed.gold
+    current = current_dimensions({d: gold[d] for d in gold if d != "fact_sales"})
     folder = house.report_folder(run_date)
+    for name in REPORTS:
+        write_single_csv(build_report(name, gold["fact_sales"], current), f"{folder}/{name}")
     parts = []
     for name in ("report_country_product", "report_segment_discount", "report_daily_sales", "report_country_population_sales"):
         back = scan_csv(spark, f"{folder}/{name}", _report_schema(name))
