@@ -33,7 +33,10 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    # An unquoted empty field is NULL; a quoted empty field ("") is empty text.
+    # Spark would turn both into NULL if the null marker were the empty text,
+    # so the marker is a control-character string that never occurs in data.
+    "nullValue": "\u0001null\u0001",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
