@@ -44,8 +44,16 @@ def canonicalize_values(
 
 
 def drop_incomplete(df: DataFrame, required=("country", "product")) -> DataFrame:
-    """Drop rows with NULL in any required column; other NULLs stay."""
-    return df.dropna(how="any", subset=list(required))
+    """Drop rows with NULL in any required column; other NULLs stay.
+
+    Written as plain ``IS NOT NULL`` tests (not ``dropna``) so the filter
+    is pushed into the Parquet scan.
+    """
+    cond = None
+    for c in required:
+        test = F.col(c).isNotNull()
+        cond = test if cond is None else cond & test
+    return df.where(cond)
 
 
 def repair_by_ratio(
