@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -101,20 +102,33 @@ class Lakehouse:
             return storage.replace_batch(df, self.path(table), as_date(run_date).isoformat())
         return storage.write_batches(df, self.path(table), batches)
 
+    def _store_one(self, name: str, df: DataFrame, run_date=None, batches=None) -> int:
+        if self.gold_mode == "append":
+            seen = Observation()
+            storage.append_partitions(df.observe(seen, F.count(F.lit(1)).alias("rows")), self.path(name))
+            metrics = storage.observed_metrics(seen)
+            return metrics["rows"] if metrics else df.count()
+        return self.write(df, name, run_date, batches)
+
     def store_gold(self, tables: dict[str, DataFrame], run_date=None, batches=None, on_step=None) -> dict[str, int]:
-        """Store the dimensions given, then the fact last."""
+        """Store the dimensions given (as concurrent Spark jobs), then the fact last.
+
+        The fact is written only after every dimension write has finished,
+        so a stop in between never leaves facts without their dimensions.
+        """
         counts = {}
-        for name in [t for t in GOLD_TABLES if t in tables]:
-            df = tables[name]
-            if self.gold_mode == "append":
-                seen = Observation()
-                storage.append_partitions(df.observe(seen, F.count(F.lit(1)).alias("rows")), self.path(name))
-                metrics = storage.observed_metrics(seen)
-                counts[name] = metrics["rows"] if metrics else df.count()
-            else:
-                counts[name] = self.write(df, name, run_date, batches)
+        dims = [t for t in DIMENSION_TABLES if t in tables]
+        with ThreadPoolExecutor(max_workers=max(1, len(dims))) as pool:
+            futures = {name: pool.submit(self._store_one, name, tables[name], run_date, batches) for name in dims}
+            for name in dims:
+                counts[name] = futures[name].result()
+        for name in dims:
             if on_step:
                 on_step(name)
+        if "fact_sales" in tables:
+            counts["fact_sales"] = self._store_one("fact_sales", tables["fact_sales"], run_date, batches)
+            if on_step:
+                on_step("fact_sales")
         return counts
 
     def gold(self) -> dict[str, DataFrame]:
@@ -129,13 +143,17 @@ class Lakehouse:
     def export_reports(self, run_date) -> dict[str, int]:
         """Write each report as one headed CSV in the run date's folder, rows in order."""
         folder = self.report_folder(run_date)
-        counts = {}
-        for name, df in self.reports().items():
+
+        def export(name: str, df: DataFrame) -> int:
             seen = Observation()
             write_single_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{folder}/{name}")
             metrics = storage.observed_metrics(seen)
-            counts[name] = metrics["rows"] if metrics else df.count()
-        return counts
+            return metrics["rows"] if metrics else df.count()
+
+        reports = self.reports()
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            futures = {name: pool.submit(export, name, df) for name, df in reports.items()}
+            return {name: f.result() for name, f in futures.items()}
 
     def mark_done(self, run_date) -> None:
         self.record_done([run_date])

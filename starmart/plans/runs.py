@@ -116,22 +116,22 @@ def daily_run_job(spark: SparkSession, root: str, run_date=None, store: str | No
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-def _month(d: dt.date) -> tuple[int, int]:
-    return (d.year, d.month)
+def _quarter(d: dt.date) -> tuple[int, int]:
+    return (d.year, (d.month - 1) // 3 + 1)
 
 
 def replay(
     house: Lakehouse,
     landed: Landed,
     dates: list[dt.date],
-    chunk: Callable[[dt.date], object] = _month,
+    chunk: Callable[[dt.date], object] = _quarter,
     on_step: Callable[[str, str], None] | None = None,
     resume: bool = False,
 ) -> None:
     """Process ``dates`` in ascending order, one run per chunk, reports after each run.
 
     Consecutive batch dates with the same ``chunk`` value (by default the
-    calendar month) form one run: each batch still replaces only its own
+    calendar quarter) form one run: each batch still replaces only its own
     partitions, so the state after a run equals that after running its
     dates one by one, at one distributed write per table instead of one
     per day. With ``resume``, chunks whose dates are all recorded as done

@@ -1,4 +1,4 @@
-"""DuckDB SQL building blocks for the reference queries that check the jobs.
+"""DuckDB SQL building blocks for the statements that check the jobs.
 
 The jobs are written with Spark's DataFrame API; these fragments state the
 same rules independently in plain SQL over the landed tables (registered

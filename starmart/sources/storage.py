@@ -157,7 +157,7 @@ def read_partitions(spark: SparkSession, path: str, batch_values, by: str = BATC
     if not present:
         full = read_table(spark, path, by, fmt)
         return full.where(F.lit(False))
-    df = spark.read.format(fmt).option("basePath", root).load(*present)
+    df = spark.read.format(fmt).option("basePath", root).load(present)
     return df.withColumn(by, F.col(by).cast("date"))
 
 
