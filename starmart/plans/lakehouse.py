@@ -270,14 +270,18 @@ def load_batches(
         source = house.scan_landed().where(batch_date().isin(processed))
     else:
         source = latest_landing(rows)
-    sales = silver_sales(source, aliases)
-    countries = silver_countries(batches, snapshots, aliases)
-    if "silver_sales" in tables:
-        house.write(sales, "silver_sales", batches=processed)
-        sales = storage.read_partitions(spark, house.path("silver_sales"), processed)
-    if "silver_countries" in tables:
-        house.write(countries, "silver_countries", batches=processed)
-        countries = storage.read_partitions(spark, house.path("silver_countries"), processed)
+    silver = {
+        "silver_sales": silver_sales(source, aliases),
+        "silver_countries": silver_countries(batches, snapshots, aliases),
+    }
+    stored = [t for t in SILVER_TABLES if t in tables]
+    # The two silver tables are independent, so they are written as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, len(stored))) as pool:
+        for job in [pool.submit(house.write, silver[t], t, None, processed) for t in stored]:
+            job.result()
+    for t in stored:
+        silver[t] = storage.read_partitions(spark, house.path(t), processed)
+    sales, countries = silver["silver_sales"], silver["silver_countries"]
     gold = [t for t in GOLD_TABLES if t in tables]
     if gold:
         house.store_gold({k: v for k, v in gold_tables(sales, countries).items() if k in gold}, batches=processed)
