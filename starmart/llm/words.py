@@ -115,11 +115,10 @@ def run_hashes(hashes: np.ndarray, size: int, odd: np.uint64 = _ODD_A) -> np.nda
     part, width, power, done = mix(hashes ^ odd), 1, int(odd), 0
     while width <= size:
         if size & width:
-            shifted = np.zeros_like(out)
-            shifted[: len(out) - done] = part[done:] if done else part
-            out = out * np.uint64(power) + shifted
+            out *= np.uint64(power)
+            out[: max(0, len(out) - done)] += part[done:]
             done += width
         longer = part * np.uint64(power)
-        longer[: len(part) - width] += part[width:]
+        longer[: max(0, len(part) - width)] += part[width:]
         part, width, power = longer, 2 * width, power * power % (1 << 64)
     return mix(out)
