@@ -21,6 +21,10 @@ LONG_WORD = 256
 
 WORD_BYTE = np.ones(256, dtype=bool)
 WORD_BYTE[[32, 9, 10, 11, 12, 13]] = False
+#: Classes of bytes: letters, with all bytes of non-ASCII characters, are 1, other visible ones 2.
+LETTER_CLASS = np.where(WORD_BYTE, 2, 0).astype(np.uint8)
+LETTER_CLASS[65:91] = LETTER_CLASS[97:123] = LETTER_CLASS[128:] = 1
+LETTER = LETTER_CLASS == 1
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _MASKS = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
@@ -67,18 +71,15 @@ class Words:
         return out
 
 
-def find_words(data: np.ndarray, borders: np.ndarray) -> Words:
-    """Words of the texts data[borders[i]:borders[i + 1]]; none spans two texts."""
-    inside = WORD_BYTE[data]
-    before = np.empty_like(inside)
-    before[1:] = inside[:-1]
-    after = np.empty_like(inside)
-    after[:-1] = inside[1:]
-    full = borders[:-1][borders[1:] > borders[:-1]]
-    before[full] = False
-    after[borders[1:][borders[1:] > borders[:-1]] - 1] = False
-    starts = np.flatnonzero(inside & ~before)
-    ends = np.flatnonzero(inside & ~after) + 1
+def find_words(data: np.ndarray, borders: np.ndarray, classes: np.ndarray = WORD_BYTE) -> Words:
+    """Longest runs of bytes of one class, class 0 excepted, in the texts data[borders[i]:borders[i + 1]]."""
+    own = classes[data]
+    full = borders[1:] > borders[:-1]
+    before, after = np.empty_like(own), np.empty_like(own)
+    before[1:], after[:-1] = own[:-1], own[1:]
+    before[borders[:-1][full]] = after[borders[1:][full] - 1] = 0
+    starts = np.flatnonzero((own != before) & (own != 0))
+    ends = np.flatnonzero((own != after) & (own != 0)) + 1
     return Words(data, starts, ends, np.searchsorted(starts, borders))
 
 
@@ -102,11 +103,11 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         row = end
 
 
-def word_blocks(batches: Iterable[pa.RecordBatch], text: str, lower: bool = False) -> Iterator[tuple[pa.RecordBatch, Words]]:
+def word_blocks(batches: Iterable[pa.RecordBatch], text: str, lower: bool = False, classes: np.ndarray = WORD_BYTE) -> Iterator[tuple[pa.RecordBatch, Words]]:
     """Cut batches into blocks of rows and find the words of their texts (NULL: none)."""
     for batch in batches:
         for row, end, data, borders in text_blocks(batch.column(batch.schema.get_field_index(text))):
-            yield batch.slice(row, end - row), find_words(LOWER[data] if lower else data, borders)
+            yield batch.slice(row, end - row), find_words(LOWER[data] if lower else data, borders, classes)
 
 
 def run_hashes(hashes: np.ndarray, size: int, odd: np.uint64 = _ODD_A) -> np.ndarray:
