@@ -45,17 +45,26 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of a block of texts; text i has the words first[i] to first[i + 1]."""
+    """Words of a block of texts; text i has the bytes borders[i] to borders[i + 1] and the words first[i] to first[i + 1]."""
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    borders: np.ndarray
+
+    def _eights(self) -> np.ndarray:
+        """The eight bytes from each place on as one number."""
+        padded = np.concatenate([self.data, np.zeros(8, dtype=np.uint8)])
+        return np.ndarray(len(self.data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+
+    def beginnings(self, size: int) -> np.ndarray:
+        """Up to ``size`` first bytes of each word, eight at most, as one number."""
+        return self._eights()[self.starts] & _MASKS[np.minimum(self.ends - self.starts, size)]
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, dtype=np.uint8)])
-        eights = np.ndarray(len(self.data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+        eights = self._eights()
         sizes = self.ends - self.starts
         out = mix(sizes.astype(np.uint64) + _ODD_A ^ (eights[self.starts] & _MASKS[np.minimum(sizes, 8)]))
         left = np.flatnonzero((sizes > 8) & (sizes <= LONG_WORD))
@@ -80,7 +89,7 @@ def find_words(data: np.ndarray, borders: np.ndarray, classes: np.ndarray = WORD
     before[borders[:-1][full]] = after[borders[1:][full] - 1] = 0
     starts = np.flatnonzero((own != before) & (own != 0))
     ends = np.flatnonzero((own != after) & (own != 0)) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, borders))
+    return Words(data, starts, ends, np.searchsorted(starts, borders), borders)
 
 
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
