@@ -20,7 +20,7 @@ from starmart.llm.words import text_blocks
 #: Hosts with the beginnings of their paths, and what to do with them.
 SITE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 #: What to do with URLs that no site rule fits; the longest matching pattern decides, and others are allowed.
-PATTERNS = {"**.exe": "block", "**/wp-admin/**": "block", "*casino*/**": "block", "*porn*/**": "block", "*.gov/**": "allow"}
+PATTERNS = {f"*{word}**": "block" for word in ("ads-", "adult", "bets", "casino", "pills", "porn", "spam")} | {"**.exe": "block", "**/wp-admin/**": "block"}
 _ONE, _TOP = np.uint64(1), np.uint64(63)
 
 

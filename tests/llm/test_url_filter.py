@@ -16,7 +16,7 @@ def expected(url):
     host = re.sub("[A-Z]", lambda m: m[0].lower(), host)
     fits = [r for r in SITE_RULES if f".{host}".endswith("." + r.split("/", 1)[0]) and path.startswith("/" + r.split("/", 1)[1])]
     rule = max(fits, key=len, default=None)
-    return host, path, rule, SITE_RULES.get(rule, "block" if "casino" in host else "allow")
+    return host, path, rule, SITE_RULES.get(rule, "block" if any(w in host for w in ("ads-", "adult", "bets", "casino", "pills", "spam")) else "allow")
 
 
 def test_pages(spark, data_dir):
