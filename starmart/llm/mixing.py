@@ -67,13 +67,14 @@ def mix_sources(docs: DataFrame, weigh=cycled_weights, id_col: str = "doc_id", t
     by ``source_key`` and ``unnamed`` (true for rows without a source, which form a
     source of their own). The mix is as large as the input, and no source or document
     is taken more than ``most`` times. Returns one row per input row: ``doc_id``,
-    ``size`` (words; 0 for NULL), ``source_size``, ``target`` of its source, and
+    ``tag`` (a hash of the text), ``size`` (words; 0 for NULL), ``source_size``, ``target`` of its source, and
     ``taken``, repeats counted. Documents without words give none. The same rows
     give the same mix in every run.
     """
     size = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     rows = docs.select(
         F.col(id_col).alias("doc_id"),
+        F.hash(text_col).alias("tag"),
         F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source_key"),
         F.col(source_col).isNull().alias("unnamed"),
         size.alias("size"),
@@ -93,9 +94,9 @@ def mix_sources(docs: DataFrame, weigh=cycled_weights, id_col: str = "doc_id", t
     order = Window.partitionBy(*source, "shard").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = rows.withColumn("before", F.sum("size").over(order) - F.col("size")).join(quotas, [*source, "shard"])
     taken = F.expr("if(shard_size = 0, 0L, words div shard_size * size + greatest(0L, least(size, words % shard_size - before)))")
-    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return placed.select("doc_id", "tag", "size", "source_size", "target", taken.alias("taken"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words taken of every document in a mix of all sources by cycled weights."""
-    return mix_sources(documents(spark, root))
+    return mix_sources(documents(spark, root)).drop("tag")

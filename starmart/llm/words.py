@@ -25,6 +25,8 @@ WORD_BYTE[[32, 9, 10, 11, 12, 13]] = False
 LETTER_CLASS = np.where(WORD_BYTE, 2, 0).astype(np.uint8)
 LETTER_CLASS[65:91] = LETTER_CLASS[97:123] = LETTER_CLASS[128:] = 1
 LETTER = LETTER_CLASS == 1
+LETTER_OR_DIGIT = LETTER.copy()
+LETTER_OR_DIGIT[48:58] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _MASKS = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
