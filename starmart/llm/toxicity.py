@@ -25,6 +25,8 @@ BUCKETS = 1 << 18
 BEGINNINGS = (4, 5, 6, 7, 8)
 #: Labelled documents that are learned from, at most.
 SAMPLE = 20_000
+#: Words in a sentence, at most.
+LONGEST = 64
 #: Log-odds of a word with unseen features, towards which the common weight is drawn.
 UNSEEN = -4.0
 _STOP = np.zeros(256, dtype=bool)
@@ -38,10 +40,12 @@ def features(words: Words) -> np.ndarray:
 
 
 def sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First word and length of each sentence; none spans two texts."""
+    """First word and length of each sentence; none spans two texts, and long ones are cut."""
     stops = np.concatenate([[0], np.cumsum(_STOP[words.data])])
     new = np.diff(stops[words.starts], prepend=-1) != 0
     new[words.first[:-1][np.diff(words.first) > 0]] = True
+    places = np.arange(len(new))
+    new |= (places - np.maximum.accumulate(np.where(new, places, 0))) % LONGEST == 0
     start = np.flatnonzero(new)
     return start, np.diff(start, append=len(words.starts))
 
@@ -56,36 +60,35 @@ def chain_logits(own: np.ndarray, start: np.ndarray, size: np.ndarray, moves: np
     start, size = start[order], size[order]
     longest = int(size[0]) if len(size) else 0
     active = np.searchsorted(-size, -np.arange(longest), side="left")
-    before, after = own.copy(), np.zeros_like(own)
+    before, after, odds = own.copy(), np.zeros_like(own), np.exp(moves)
     for t in range(1, longest):
         at = start[: active[t]] + t
-        last = before[at - 1]
-        before[at] += np.logaddexp(moves[0, 1], moves[1, 1] + last) - np.logaddexp(moves[0, 0], moves[1, 0] + last)
+        last = np.exp(np.clip(before[at - 1], -40, 40))
+        before[at] += np.log((odds[0, 1] + odds[1, 1] * last) / (odds[0, 0] + odds[1, 0] * last))
     for t in range(longest - 1, 0, -1):
         at = start[: active[t]] + t
-        later = own[at] + after[at]
-        after[at - 1] = np.logaddexp(moves[1, 0], moves[1, 1] + later) - np.logaddexp(moves[0, 0], moves[0, 1] + later)
+        later = np.exp(np.clip(own[at] + after[at], -40, 40))
+        after[at - 1] = np.log((odds[1, 0] + odds[1, 1] * later) / (odds[0, 0] + odds[0, 1] * later))
     return before, after
 
 
 def fit_chain(found: np.ndarray, toxic: np.ndarray, size: np.ndarray, steps: int = 60) -> tuple[np.ndarray, np.ndarray]:
     """Feature weights (the last one is for every word) and moves of greatest likelihood."""
-    used, columns = np.unique(found, return_inverse=True)
-    columns = columns.reshape(found.shape)
     start = np.cumsum(size) - size
     inner = np.ones(len(toxic), dtype=bool)
     inner[start] = False
     at = np.flatnonzero(inner)
-    params = np.zeros(len(used) + 5)
+    params = np.zeros(BUCKETS + 5)
     params[-5] = UNSEEN
     mean, square = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, steps + 1):
         moves = params[-4:].reshape(2, 2)
-        own = params[columns].sum(axis=1) + params[-5]
+        own = sum(params[column] for column in found.T) + params[-5]
         before, after = chain_logits(own, start, size, moves)
         wrong = 1 / (1 + np.exp(-np.clip(before + after, -50, 50))) - toxic
         slope = 1e-3 * params
-        slope[: len(used)] += sum(np.bincount(c, weights=wrong, minlength=len(used)) for c in columns.T)
+        for column in found.T:
+            slope[:BUCKETS] += np.bincount(column, weights=wrong, minlength=BUCKETS)
         slope[-5] += wrong.sum() + len(toxic) / 10 * (params[-5] - UNSEEN)
         last, later = before[at - 1], own[at] + after[at]
         pairs = np.stack([moves[0, 0] + 0 * last, moves[0, 1] + later, moves[1, 0] + last, moves[1, 1] + last + later])
@@ -95,9 +98,7 @@ def fit_chain(found: np.ndarray, toxic: np.ndarray, size: np.ndarray, steps: int
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
         params -= 0.3 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    weights = np.zeros(BUCKETS + 1, dtype=np.float32)
-    weights[used], weights[-1] = params[: len(used)], params[-5]
-    return weights, params[-4:].reshape(2, 2)
+    return params[: BUCKETS + 1].astype(np.float32), params[-4:].reshape(2, 2)
 
 
 def _document_counts(batches):
@@ -123,8 +124,9 @@ def _training_sentences(telling: np.ndarray):
             if not len(start):
                 continue
             wanted = np.flatnonzero((np.add.reduceat(marked, start, dtype=int) > 0) | (words.hashes()[start] % np.uint64(50) == 0))
-            rows = [(found[a : a + n].tobytes(), toxic[a : a + n].tobytes()) for a, n in zip(start[wanted], size[wanted])]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())], ["found", "toxic"])
+            inside = np.repeat(np.isin(np.arange(len(start)), wanted), size)
+            parts = found[inside], toxic[inside], size[wanted].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], ["found", "toxic", "size"])
 
     return run
 
@@ -176,13 +178,15 @@ def fit_tagger(labelled: DataFrame) -> Tagger | None:
     clean, toxic = sum((np.frombuffer(r["counts"], dtype=np.int32).reshape(2, BUCKETS) for r in totals), np.zeros((2, BUCKETS), dtype=np.int64))
     n_clean, n_toxic = (max(1, n) for n in np.bincount([r["label"] for r in labelled.select("label").collect()], minlength=2))
     telling = (toxic >= max(5, n_toxic / 100)) & (toxic / n_toxic >= 30 * (clean + 0.5) / n_clean)
-    rows = labelled.select("label", "text").mapInArrow(_training_sentences(telling), "found binary, toxic binary").collect()
+    rows = labelled.select("label", "text").mapInArrow(_training_sentences(telling), "found binary, toxic binary, size binary").collect()
     if not rows or not telling.any():
         return None
     rows.sort()
     found = np.frombuffer(b"".join(r["found"] for r in rows), dtype=np.int32).reshape(-1, 1 + len(BEGINNINGS))
     marked = np.frombuffer(b"".join(r["toxic"] for r in rows), dtype=bool).astype(float)
-    tagger = Tagger(*fit_chain(found, marked, np.array([len(r["toxic"]) for r in rows])))
+    size = np.frombuffer(b"".join(r["size"] for r in rows), dtype=np.int32)
+    del rows
+    tagger = Tagger(*fit_chain(found, marked, size.astype(np.int64)))
     rows = sorted(labelled.select("label", "text").mapInArrow(_figures(tagger), "label int, figures binary").collect())
     tagger.fit_curve(np.stack([np.frombuffer(r["figures"]) for r in rows]), np.array([r["label"] for r in rows], dtype=float))
     return tagger
