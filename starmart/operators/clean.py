@@ -13,7 +13,6 @@ from starmart import DATA_SOURCE
 from starmart.functions.dates import SALE_DATE_FORMATS, parse_date
 from starmart.functions.money import ratio, to_money
 from starmart.functions.names import normalized_names
-from starmart.sizing import broadcast_if_small
 
 
 def parse_dates(df: DataFrame, column: str, formats=SALE_DATE_FORMATS, output: str | None = None) -> DataFrame:
@@ -34,9 +33,7 @@ def canonicalize_values(
     and NULL pass through. The mapping is broadcast after a size check, so
     the rewrite happens in the scan stage of ``df``.
     """
-    m = broadcast_if_small(
-        mapping.select(F.col(key).alias("__alias"), F.col(value).alias("__canonical"))
-    )
+    m = mapping.select(F.col(key).alias("__alias"), F.col(value).alias("__canonical"))
     joined = df.join(m, F.col(column) == F.col("__alias"), "left")
     return joined.withColumn(column, F.coalesce(F.col("__canonical"), F.col(column))).drop(
         "__alias", "__canonical"

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import ISO, parse_with
 from starmart.functions.sampling import hash_value, sampled
-from starmart.sizing import broadcast_if_small
 
 # The values that identify a sales line for sampling, in hashing order.
 LINE_VALUES = ("source_file", "segment", "country", "product", "discount_band", "sale_date")
@@ -46,9 +45,7 @@ def inject_variants(
     spellings sorted in binary order; others keep their value. Adds
     ``variant`` (the new value) and keeps the original in ``column``.
     """
-    spellings = broadcast_if_small(
-        aliases.groupBy(F.col("country").alias("__canonical")).agg(F.sort_array(F.collect_list("alias")).alias("__spellings"))
-    )
+    spellings = aliases.groupBy(F.col("country").alias("__canonical")).agg(F.sort_array(F.collect_list("alias")).alias("__spellings"))
     h = hash_value(salt, id_columns)
     joined = df.withColumn("__h", h).join(spellings, F.col(column) == F.col("__canonical"), "left")
     pick = F.element_at("__spellings", (F.floor(F.col("__h") / 100) % F.size("__spellings")).cast("int") + 1)

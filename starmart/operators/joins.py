@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.model import DIMENSIONS
-from starmart.sizing import broadcast_if_small
 
 
 def current_version(dim: DataFrame, key: str, attributes, batch: str = "_ingestion_date") -> DataFrame:
@@ -49,7 +48,7 @@ def star_join(fact: DataFrame, dims: dict[str, DataFrame], batch: str | None = "
         key, _, attrs = DIMENSIONS[name]
         if batch is not None:
             df = current_version(df, key, attrs, batch).drop(batch)
-        df = broadcast_if_small(df.select(key, *attrs))
+        df = df.select(key, *attrs)
         out = out.join(df, key, "left")
     return out
 
@@ -79,7 +78,7 @@ def price_lookup(sales: DataFrame, prices: DataFrame) -> DataFrame:
         F.col("valid_from").alias("__from"),
         F.col("valid_until").alias("__until"),
     )
-    periods = broadcast_if_small(periods)
+    periods = periods
     cond = (
         (sales["product"] == periods["__product"])
         & (sales["date"] >= periods["__from"])

@@ -44,10 +44,16 @@ def dimension(
     key_name: str,
     batch: str | None = None,
     method: str = "crc32",
+    keep_missing: bool = False,
 ) -> DataFrame:
-    """Distinct attribute tuples with a non-NULL natural key, plus the key."""
+    """Distinct attribute tuples, plus the key.
+
+    Rows without a natural key are left out, or kept with a NULL key, which
+    no fact joins, if ``keep_missing`` is set.
+    """
     cols = list(dict.fromkeys(attributes))
-    out = df.where(F.col(natural_key).isNotNull()).select(*cols, *_batch_cols(batch)).distinct()
+    rows = df if keep_missing else df.where(F.col(natural_key).isNotNull())
+    out = rows.select(*cols, *_batch_cols(batch)).distinct()
     return out.select(*cols, surrogate_key(natural_key, method).alias(key_name), *_batch_cols(batch))
 
 
@@ -90,6 +96,7 @@ def dim_country(countries: DataFrame, batch: str | None = None) -> DataFrame:
         ["country", "region", "official_language", "currency", "population"],
         "country_key",
         batch,
+        keep_missing=True,
     )
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import DAY_FIRST, ISO, parse_date, parse_with
 from starmart.functions.money import ratio, to_money
-from starmart.sizing import broadcast_if_small
 from starmart.sources.feed import batch_date, source_system
 
 
@@ -60,7 +59,7 @@ def file_scorecard(latest: DataFrame, aliases: DataFrame, landing_counts: DataFr
     ``landing_counts`` (source_file, landings) adds how many times each
     file landed; without it the count comes from ``latest`` itself.
     """
-    alias_set = broadcast_if_small(aliases.select(F.col("alias").alias("__alias")).distinct())
+    alias_set = aliases.select(F.col("alias").alias("__alias")).distinct()
     tagged = latest.join(alias_set, F.col("country") == F.col("__alias"), "left")
     iso = parse_with("sale_date", ISO)
     day_first = parse_with("sale_date", DAY_FIRST)
@@ -120,7 +119,7 @@ def measure_audit(latest: DataFrame) -> DataFrame:
         F.col("units_sold").cast("decimal(18,2)"),
         F.try_divide(gross, F.when(price != 0, price)).cast("decimal(24,6)"),
     )
-    needed = [units, price, cost, gross, disc, sales, cogs, profit, F.col("discount_band")]
+    needed = [units, price, cost, gross, disc, sales, cogs, profit]
     unchecked = F.lit(False)
     for c in needed:
         unchecked = unchecked | c.isNull()

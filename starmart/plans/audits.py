@@ -31,7 +31,6 @@ from starmart.plans.sql_parts import (
     system,
     with_,
 )
-from starmart.sizing import broadcast_if_small
 from starmart.sources import storage
 from starmart.sources.feed import landings
 
@@ -67,11 +66,16 @@ def quality_by_file_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rejected_rows_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Lines cleaning drops, kept with their reason in a table partitioned by batch date."""
+    """Lines cleaning drops, kept with their reason in a table partitioned by batch date.
+
+    Every batch of the feed is replaced, also one that rejects nothing any more.
+    """
     store = store or storage.work_root(spark, "quarantine")
-    rejected = rejected_rows(Landed(spark, root).latest)
-    storage.write_partitions(rejected, store, by="batch_date")
-    back = storage.read_table(spark, store, by="batch_date")
+    landed = Landed(spark, root)
+    rejected = rejected_rows(landed.latest)
+    processed = [r["batch_date"] for r in landed.batches.select("batch_date").distinct().collect()]
+    storage.write_batches(rejected, store, processed, by="batch_date")
+    back = storage.read_table(spark, store, by="batch_date", schema=rejected.schema)
     return back.select(
         "source_file", "reason", "segment", "country", "product", "discount_band", "units_sold", "sales", "sale_date"
     )
@@ -91,11 +95,7 @@ def unmatched_countries_job(spark: SparkSession, root: str) -> DataFrame:
     """Sales countries missing from their batch's snapshot."""
     landed = Landed(spark, root)
     per_batch = landed.silver.groupBy("_ingestion_date", "country").agg(F.count(F.lit(1)).alias("rows"))
-    known = broadcast_if_small(
-        countries_for_batches(landed.batches, landed.snapshots, landed.aliases)
-        .select(F.col("batch_date").alias("_ingestion_date"), "country")
-        .distinct()
-    )
+    known = countries_for_batches(landed.batches, landed.snapshots, landed.aliases) .select(F.col("batch_date").alias("_ingestion_date"), "country") .distinct()
     missing = per_batch.join(known, ["_ingestion_date", "country"], "left_anti")
     return missing.groupBy("country").agg(
         F.sum("rows").alias("rows"),
@@ -171,7 +171,7 @@ def country_lookup_job(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("batch_date", "country")
         .agg(F.max(F.struct("region", "official_language", "currency")).alias("a"))
     )
-    joined = per_batch.join(broadcast_if_small(attrs), ["batch_date", "country"], "left")
+    joined = per_batch.join(attrs, ["batch_date", "country"], "left")
     return joined.select(
         "batch_date", "country", "a.region", "a.official_language", "a.currency", "rows"
     )
@@ -210,7 +210,7 @@ def orphan_fact_keys_job(spark: SparkSession, root: str) -> DataFrame:
     for name, (key, _, _) in DIMENSIONS.items():
         part = gold[name].select(F.lit(key).alias("column_name"), F.col(key).cast("bigint").alias("key"))
         known = part if known is None else known.unionByName(part)
-    known = broadcast_if_small(known.distinct())
+    known = known.distinct()
     return used.join(known, ["column_name", "key"], "left_anti")
 
 

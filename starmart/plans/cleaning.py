@@ -240,7 +240,7 @@ u AS (
 c AS (
   SELECT source_file,
          (units IS NULL OR price IS NULL OR cost IS NULL OR gross IS NULL OR disc IS NULL OR sales IS NULL
-          OR cogs IS NULL OR profit IS NULL OR discount_band IS NULL OR price = 0) AS unchecked,
+          OR cogs IS NULL OR profit IS NULL OR price = 0) AS unchecked,
          units * price AS eg, CASE WHEN discount_band = 'None' THEN 0 ELSE disc END AS ed,
          units * cost AS ec, gross, disc, sales, cogs, profit
   FROM u

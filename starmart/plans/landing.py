@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from starmart.plans.lakehouse import as_date, batch_rows
 from starmart.plans.landed import Landed
 from starmart.plans.sql_parts import LATEST, batch, snap_date, system, with_
-from starmart.sizing import broadcast_if_small
 from starmart.sources import storage
 from starmart.sources.csv import (
     SALES_CSV_SCHEMA,
@@ -139,7 +138,7 @@ def redelivery_diff(feed: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("rank") == 2, F.col("rows"))).alias("rows_previous"),
         F.sum(F.when(F.col("rank") == 1, F.col("rows"))).alias("rows_latest"),
     )
-    marks = broadcast_if_small(pairs.select("source_file", "landed_at", "rank"))
+    marks = pairs.select("source_file", "landed_at", "rank")
     lines = feed.join(marks, ["source_file", "landed_at"], "inner")
     counts = lines.groupBy("source_file", *FEED_COLUMNS).agg(
         F.count_if(F.col("rank") == 2).alias("prev"), F.count_if(F.col("rank") == 1).alias("last")

@@ -96,9 +96,9 @@ def current_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
     for name, (key, _, attrs) in model.DIMENSIONS.items():
         dim = gold[name]
         current = current_dimensions({name: dim})[name]
-        versions = dim.groupBy(key).agg(F.count_distinct(F.struct(*attrs)).alias("versions"))
+        versions = dim.groupBy(F.col(key).alias("own_key")).agg(F.count_distinct(F.struct(*attrs)).alias("versions"))
         parts.append(
-            current.join(versions, key)
+            current.join(versions, current[key].eqNullSafe(versions["own_key"]))
             .select(
                 F.lit(name).alias("table_name"),
                 F.col(key).cast("bigint").alias("key"),

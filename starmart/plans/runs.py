@@ -157,13 +157,15 @@ def replay(
 def replay_all_runs_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Replay every batch in order, backfill the three earliest and rerun the latest.
 
-    Returns the country-product report read from the final state.
+    Each batch date is a run of its own, with its reports rebuilt after it, so the
+    job takes as many runs as there are dates. Returns the country-product report
+    read from the final state.
     """
     landed = Landed(spark, root)
     house = _house(spark, "replay", store)
     dates = _dates(landed)
-    replay(house, landed, dates)
-    run_batches(house, landed.feed, landed.aliases, landed.snapshots, dates[:3] + dates[-1:])
+    for again in (dates, dates[:3] + dates[-1:]):
+        run_batches(house, landed.feed, landed.aliases, landed.snapshots, again)
     return house.reports()["report_country_product"]
 
 

@@ -14,7 +14,6 @@ from starmart import DATA_SOURCE
 from starmart.functions.dates import iso_date, parse_date
 from starmart.functions.money import ratio, to_money
 from starmart.operators.clean import canonicalize_values, drop_incomplete
-from starmart.sizing import broadcast_if_small
 from starmart.sources.feed import MONEY_COLUMNS, batch_date
 from starmart.sources.snapshots import snapshot_for_dates, valid_snapshots
 
@@ -96,7 +95,7 @@ def countries_for_batches(batches: DataFrame, snapshots: DataFrame, aliases: Dat
     snapshot files, not by sales volume.
     """
     effective = snapshot_for_dates(batches.select("batch_date").distinct(), snapshots, "batch_date")
-    rows = broadcast_if_small(mapped_snapshots(snapshots, aliases))
+    rows = mapped_snapshots(snapshots, aliases)
     return effective.join(rows, "snapshot_date", "inner")
 
 

@@ -134,7 +134,7 @@ g_product AS (
 g_country AS (
   SELECT DISTINCT c.country, c.region, c.official_language, c.currency, c.population,
          k.k AS country_key, c.batch_date AS _ingestion_date
-  FROM countries c JOIN keys k ON c.country = k.v
+  FROM countries c LEFT JOIN keys k ON c.country = k.v
 ),
 fact AS (
   SELECT (year(s.date) * 10000 + month(s.date) * 100 + day(s.date))::INTEGER AS date_key,

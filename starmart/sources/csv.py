@@ -98,7 +98,7 @@ def land_sales_files(rows: DataFrame, folder: str) -> None:
         batch_date("source_file").alias("batch_date"),
     )
     (
-        out.repartition("source_system", "batch_date")
+        out.hint("rebalance", "source_system", "batch_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**WRITE_OPTIONS)

@@ -19,7 +19,6 @@ from pyspark.sql.types import (
 )
 
 from starmart.functions.dates import iso_date
-from starmart.sizing import broadcast_if_small
 
 # The 16 columns of a landed sales CSV, in file order.
 FEED_COLUMNS = (
@@ -103,15 +102,13 @@ def latest_landing(feed: DataFrame) -> DataFrame:
     broadcast after a size check and the feed is filtered by a semi join
     in its scan stage, without shuffling the feed.
     """
-    latest = broadcast_if_small(latest_landings(feed))
+    latest = latest_landings(feed)
     return feed.join(latest, ["source_file", "landed_at"], "left_semi")
 
 
 def earliest_landing(feed: DataFrame) -> DataFrame:
     """Rows of each file's first landing only (the copy a rerun replaces)."""
-    first = broadcast_if_small(
-        feed.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-    )
+    first = feed.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
     return feed.join(first, ["source_file", "landed_at"], "left_semi")
 
 

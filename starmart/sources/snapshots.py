@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import iso_date, month_name
-from starmart.sizing import broadcast_if_small
 
 SNAPSHOT_COLUMNS = (
     "country",
@@ -65,7 +64,7 @@ def snapshot_for_dates(dates: DataFrame, snapshots: DataFrame, date_col: str) ->
     most one period, so no pairs are multiplied. Dates before the first
     snapshot get no match and are dropped.
     """
-    periods = broadcast_if_small(snapshot_periods(snapshots))
+    periods = snapshot_periods(snapshots)
     d = F.col(date_col)
     cond = (d >= periods["snapshot_date"]) & (
         periods["valid_until"].isNull() | (d < periods["valid_until"])

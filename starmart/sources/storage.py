@@ -86,7 +86,7 @@ def write_batches(df: DataFrame, path: str, batches=None, by: str = BATCH, fmt:
 
     One distributed write replaces every batch present (dynamic partition
     overwrite). A batch in ``batches`` that ends up with no rows is then
-    replaced by an empty partition, so a rerun never leaves stale rows.
+    replaced by an empty partition if it is stored, so a rerun never leaves stale rows.
     The set of batches written is collected while writing (it is bounded
     by the number of processing dates). Returns the rows written.
     """
@@ -99,7 +99,8 @@ def write_batches(df: DataFrame, path: str, batches=None, by: str = BATCH, fmt:
         metrics = {"rows": sum(r[1] for r in counts), "batches": [r[0] for r in counts]}
     written = {str(b) for b in metrics["batches"]}
     for b in sorted({str(x) for x in (batches or [])} - written):
-        replace_batch(df.limit(0), path, b, by, fmt)
+        if table_exists(df.sparkSession, f"{path.rstrip('/')}/{by}={b}"):
+            replace_batch(df.limit(0), path, b, by, fmt)
     return metrics["rows"]
 
 
@@ -136,21 +137,9 @@ def read_partition(spark: SparkSession, path: str, batch_value, by: str = BATCH,
     return read_partitions(spark, path, [batch_value], by, fmt)
 
 
-# Up to this many batches are read by opening their folders directly; more
-# are read through the table with a partition filter.
-DIRECT_READ_LIMIT = 32
-
-
 def read_partitions(spark: SparkSession, path: str, batch_values, by: str = BATCH, fmt: str = "parquet") -> DataFrame:
-    """Rows of the listed batches only.
-
-    A few batches are read by opening just their folders; many are read
-    through the whole table, where the partition filter prunes the rest.
-    """
+    """Rows of the listed batches only, read by opening just their folders."""
     batch_values = [str(v) for v in batch_values]
-    if len(batch_values) > DIRECT_READ_LIMIT:
-        full = read_table(spark, path, by, fmt)
-        return full.where(F.col(by).isin([F.lit(v).cast("date") for v in batch_values]))
     root = path.rstrip("/")
     wanted = [f"{root}/{by}={v}" for v in batch_values]
     present = [p for p in wanted if table_exists(spark, p)]

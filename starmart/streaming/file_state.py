@@ -16,7 +16,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sizing import broadcast_if_small
 from starmart.sources import storage
 from starmart.sources.feed import batch_date
 
@@ -38,12 +37,10 @@ def replace_file_contributions(
     so landings that arrive out of order cannot roll a file back.
     """
     spark = batch.sparkSession
-    files = broadcast_if_small(
-        batch.groupBy("source_file").agg(F.max("landed_at").alias("new_landed_at"), F.max(batch_date()).alias(PART))
-    )
+    files = batch.groupBy("source_file").agg(F.max("landed_at").alias("new_landed_at"), F.max(batch_date()).alias(PART))
     dates = sorted({r[0] for r in files.select(PART).distinct().collect() if r[0] is not None})
-    exists = storage.table_exists(spark, state_path) and bool(dates)
-    stored = storage.read_partitions(spark, state_path, [d.isoformat() for d in dates], by=PART) if exists else None
+    present = [d.isoformat() for d in dates if storage.table_exists(spark, f"{state_path}/{PART}={d.isoformat()}")]
+    stored = storage.read_partitions(spark, state_path, present, by=PART) if present else None
     fresh = contribute(batch, stored, state_path)
     if stored is not None:
         marked = stored.join(files.drop(PART), "source_file", "left")
@@ -63,6 +60,20 @@ def replace_file_contributions(
     # the checkpoint folder first; this also cuts the lineage per batch.
     merged = merged.checkpoint(eager=True)
     storage.write_batches(merged, state_path, batches=[d.isoformat() for d in dates], by=PART)
+    landed = batch.select("source_file", "landed_at", batch_date().alias(PART)).distinct()
+    landed.write.mode("append").parquet(landings_path(state_path))
+
+
+def landings_path(state_path: str) -> str:
+    return f"{state_path.rstrip('/')}-landings"
+
+
+def landings(spark, state_path: str) -> DataFrame:
+    """Every landing seen so far, whether or not any of its rows was kept.
+
+    A micro-batch that is repeated after a stop lists its landings again.
+    """
+    return spark.read.parquet(landings_path(state_path))
 
 
 def run_stream(

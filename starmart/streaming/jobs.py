@@ -111,23 +111,15 @@ def _watermark_contribution(aliases: DataFrame, allowed_days: int = 7):
         # Every landing counts for the watermark, including ones a later copy replaces.
         landings = rows.select("source_file", "landed_at", batch_date().alias("landing_batch")).distinct()
         rows = latest_landing(rows)
-        first_new = landings.agg(F.min("landed_at").alias("first_new"))
-        # Greatest batch date landed before this micro-batch (all state partitions).
+        first_new = landings.agg(F.min("landed_at")).first()[0]
+        # Greatest batch date landed before this micro-batch, by files without a kept row too.
         before = None
-        if storage.table_exists(spark, state_path):
-            everything = storage.read_table(spark, state_path, by=file_state.PART)
-            before = (
-                everything.select("landed_at", file_state.PART)
-                .join(F.broadcast(first_new), F.col("landed_at") < F.col("first_new"))
-                .agg(F.max(file_state.PART).alias("before_max"))
-            )
+        if storage.table_exists(spark, file_state.landings_path(state_path)):
+            earlier = file_state.landings(spark, state_path)
+            before = earlier.where(F.col("landed_at") < first_new).agg(F.max(file_state.PART).alias("before_max")).first()[0]
         w = Window.orderBy(_micros("landed_at")).rangeBetween(Window.unboundedPreceding, -1)
         marks = landings.withColumn("within_max", F.max("landing_batch").over(w))
-        if before is not None:
-            marks = marks.join(before, how="left")
-            latest = F.greatest("within_max", "before_max")
-        else:
-            latest = F.col("within_max")
+        latest = F.greatest(F.col("within_max"), F.lit(before).cast("date"))
         marks = marks.withColumn("watermark", F.date_sub(latest, allowed_days)).select(
             "source_file", "landed_at", "watermark"
         )
@@ -190,7 +182,7 @@ def stream_report_country_product_job(spark: SparkSession, root: str, store: str
     totals = parts.groupBy("country", "product").agg(
         F.sum("sales").alias("s"), F.sum("profit").alias("p"), F.sum("units").alias("u")
     )
-    seen = parts.select(F.col(file_state.PART).alias("batch_date")).distinct()
+    seen = file_state.landings(spark, state).select(F.col(file_state.PART).alias("batch_date")).where("batch_date is not null").distinct()
     countries = silver_countries(seen, landed.snapshots, landed.aliases)
     current = current_version(dim_country(countries, "_ingestion_date"), "country_key", DIMENSIONS["dim_country"][2])
     attrs = current.select("country_key", F.col("country").alias("dim_country"), "region")

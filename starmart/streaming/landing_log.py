@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from starmart.sources.feed import FEED_SCHEMA
 
 
-def read_log(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing log as a stream with the feed's declared schema."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+def read_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing log as a stream with the feed's declared schema.
+
+    A micro-batch takes all new files, so it never holds part of a landing.
+    """
+    return spark.readStream.schema(FEED_SCHEMA).parquet(folder)
 
 
 def append_landings(rows: DataFrame, folder: str) -> None:
