@@ -23,7 +23,8 @@ def spark():
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     )
     session = builder.getOrCreate()
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starmart-ckpt-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
