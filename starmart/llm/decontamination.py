@@ -1,15 +1,19 @@
 """Benchmark items that leaked into documents, even if edited or paraphrased.
 
-Runs of three words that few benchmark items share are seeds. Two seeds of one item
-near each other in a document make it worth aligning: the Smith-Waterman score of
-the item against that part of the document tells how much of it is there, whatever
-words were changed, added or left out.
+Runs of three words are seeds: those that few benchmark items share, and the rarest
+ones of every stretch of an item, so that a passage shared by many items is found
+too. Two seeds of one item near each other in a document make it worth aligning: the
+Smith-Waterman score of the item against that part of the document tells how much of
+it is there, whatever words were changed, added or left out.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +21,10 @@ from starmart.llm.tables import documents, read_table, stored
 from starmart.llm.words import LETTER_OR_DIGIT, run_hashes, word_blocks
 
 SEED = 3
-#: A run found in more benchmark items than this is a common phrase.
+#: A run found in more benchmark items than this is a seed only where an item has few rarer ones.
 RARE = 5
+#: Runs in a stretch of an item, at most.
+STRETCH = 64
 #: Bits of a table that tells most other runs from seeds before any join; its size is fixed.
 BITS = 23
 #: Words around the expected place of an item that are aligned too.
@@ -36,7 +42,35 @@ def _runs(batches):
     for batch in batches:
         for item, words in zip(*(c.to_pylist() for c in batch.columns)):
             runs = run_hashes(np.frombuffer(words, dtype=np.uint64), SEED)[: max(0, len(words) // 8 - SEED + 1)]
-            yield pa.RecordBatch.from_arrays([pa.array([item] * len(runs), batch.schema.field(0).type), pa.array(np.arange(len(runs), dtype=np.int32)), pa.array(runs.view(np.int64))], ["item_id", "pos", "run"])
+            text = int.from_bytes(hashlib.blake2b(words, digest_size=8).digest(), "little", signed=True)  # an id may have several texts
+            yield pa.RecordBatch.from_arrays([pa.array([item] * len(runs), batch.schema.field(0).type), pa.array([text] * len(runs), pa.int64()), pa.array(np.arange(len(runs), dtype=np.int32)), pa.array(runs.view(np.int64))], ["item_id", "text", "pos", "run"])
+
+
+def seed_places(counts: np.ndarray, least: float) -> np.ndarray:
+    """Which runs of an item are seeds, from the number of items that hold each.
+
+    An alignment that reaches ``least`` covers at least that share of the item's
+    words. At least half the runs of every stretch of that length are seeds, the
+    rarest ones and all that are as rare.
+    """
+    rare = counts <= RARE
+    size = min(STRETCH, len(counts), max(2, int(np.ceil(least * (len(counts) + SEED - 1))) - SEED + 1))
+    if rare.sum() < 2 or size <= 2:
+        return np.ones(len(counts), dtype=bool)
+    middle = max(2, (size + 1) // 2) - 1
+    limits = np.partition(sliding_window_view(counts, size), middle, axis=1)[:, middle]
+    return rare | (counts <= sliding_window_view(np.pad(limits, size - 1), size).max(axis=1))
+
+
+def _seeds(least: float):
+    def run(batches):
+        for batch in batches:
+            for item, runs in zip(*(c.to_pylist() for c in batch.columns)):
+                pos, hashes, counts = (np.array([r[c] for r in runs]) for c in ("pos", "run", "n"))
+                kept = seed_places(counts, least)
+                yield pa.RecordBatch.from_arrays([pa.array([item] * int(kept.sum()), batch.schema.field(0).type), pa.array(pos[kept], pa.int32()), pa.array(hashes[kept], pa.int64())], ["item_id", "pos", "run"])
+
+    return run
 
 
 def _suspects(table: bytes, reach: int):
@@ -124,11 +158,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     items = stored(benchmark.select("item_id", "text").distinct().mapInArrow(_words, f"item_id {item_type}, item binary").where(f"length(item) > {8 * SEED}"), "items")
-    runs = items.mapInArrow(_runs, f"item_id {item_type}, pos int, run long")
-    common = runs.groupBy("run").agg((F.count_distinct("item_id") > RARE).alias("common"))
-    runs = runs.join(common, "run")
-    ordinary = runs.groupBy("item_id").agg(F.sum(F.expr("int(not common)")).alias("rare"))
-    seeds = stored(runs.join(ordinary, "item_id").where("not common or rare < 2").select("item_id", "pos", "run"), "seeds")  # an item of common phrases keeps them all
+    runs = items.select("item_id", "item").mapInArrow(_runs, f"item_id {item_type}, text long, pos int, run long").where("item_id is not null")
+    counted = runs.join(runs.groupBy("run").agg(F.count_distinct("item_id").alias("n")), "run")
+    listed = counted.groupBy("item_id", "text").agg(F.sort_array(F.collect_list(F.struct("pos", "run", "n"))).alias("runs"))
+    seeds = stored(listed.select("item_id", "runs").mapInArrow(_seeds(least), f"item_id {item_type}, pos int, run long"), "seeds")
 
     table = np.zeros(1 << BITS, dtype=bool)
     table[[r[0] for r in seeds.select(F.shiftrightunsigned("run", 64 - BITS)).distinct().collect()]] = True

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from starmart.llm.decontamination import alignment, find_leaks, leaked_documents
+from starmart.llm.decontamination import alignment, find_leaks, leaked_documents, seed_places
 from starmart.llm.tables import documents, read_table
 
 
@@ -49,3 +49,20 @@ def test_edited_copies(spark, texts):
     assert sorted((r.id, r.item_id) for r in found.collect()) == [(0, 0), (1, 0), (4, 0), (7, 0), (9, 4)]
     assert found.where("id = 0").select("score", "start", "stop").first() == (1.0, 50, 90)
     assert find_leaks(texts(rows), items.limit(0)).collect() == find_leaks(texts(rows).limit(0), items).collect() == []
+
+
+def test_passages_shared_by_many_items(spark, texts):
+    rng = random.Random(4)
+    some = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    passage = some(40)
+    items = spark.createDataFrame([(i, " ".join(passage + some(8))) for i in range(9)] + [(9, " ".join(some(30)))], "item_id long, text string")
+    edited = [w if i % 7 else "new" for i, w in enumerate(passage)]
+    found = find_leaks(texts([" ".join(w) for w in (some(20) + passage + some(20), edited, passage[:10] + some(30))]), items)
+    assert sorted((r.id, r.item_id) for r in found.collect()) == [(d, i) for d in (0, 1) for i in range(9)]
+
+
+def test_every_stretch_has_seeds():
+    counts = np.array([900, 900, 1, 1, 1, 1, 1, 1, 1, 1] + [70, 50, 60, 90, 80, 40] * 3)
+    kept = seed_places(counts, 0.5)
+    assert not kept[:2].any() and kept[2:10].all()
+    assert min(kept[i : i + 13].sum() for i in range(len(counts) - 12)) >= 7
