@@ -3,8 +3,8 @@
 The chain runs over the words of a sentence; each word is toxic or not. Its weights
 come from hashed features of the word and its beginning, so inflected forms are
 known too. Training words are labelled from labelled documents: a word of a toxic
-document is toxic if one of its features is common in toxic documents and rare in
-others.
+document is toxic if one of its features is surely more frequent in toxic documents
+than in others.
 Forward and backward passes give each word's marginal probability; a text's score
 rests on how many words are likely to be toxic.
 """
@@ -29,6 +29,9 @@ SAMPLE = 20_000
 LONGEST = 64
 #: Log-odds of a word with unseen features, towards which the common weight is drawn.
 UNSEEN = -4.0
+#: Least log-odds ratio of a feature that tells toxic documents, and the standard errors it must exceed that by.
+TELLING = 1.0
+ERRORS = 2.0
 _STOP = np.zeros(256, dtype=bool)
 _STOP[[ord(c) for c in ".!?\n"]] = True
 
@@ -159,8 +162,8 @@ class Tagger:
     def fit_curve(self, figures: np.ndarray, labels: np.ndarray) -> None:
         for _ in range(30):
             p = self.scores(figures)
-            slope = figures.T @ (p - labels) + 0.1 * self.curve
-            self.curve = self.curve - np.linalg.solve((figures.T * (p * (1 - p))) @ figures + 0.1 * np.eye(6), slope)
+            slope = figures.T @ (p - labels) + 0.01 * self.curve
+            self.curve = self.curve - np.linalg.solve((figures.T * (p * (1 - p))) @ figures + 0.01 * np.eye(6), slope)
 
 
 def _figures(tagger: Tagger):
@@ -172,15 +175,27 @@ def _figures(tagger: Tagger):
     return run
 
 
+def telling_features(clean: np.ndarray, toxic: np.ndarray, n_clean: int, n_toxic: int) -> np.ndarray:
+    """Features that tell toxic documents, from the number of documents of each label that have them.
+
+    The lower confidence bound of the smoothed log-odds ratio decides, for few labels
+    as for many. If no feature of a toxic document reaches it, the best ones count.
+    """
+    cells = [n + 0.5 for n in (toxic, n_toxic - toxic, clean, n_clean - clean)]
+    ratio = np.log(cells[0] / cells[1]) - np.log(cells[2] / cells[3])
+    bound = np.where(toxic > 0, ratio - ERRORS * np.sqrt(sum(1 / n for n in cells)), -np.inf)
+    return (toxic > 0) & (bound >= min(TELLING, bound.max()))
+
+
 def fit_tagger(labelled: DataFrame) -> Tagger | None:
-    """Fit on a bounded table of ``label`` (0 or 1) and ``text``; None if it lacks a label."""
+    """Fit on a bounded table of ``label`` (0 or 1) and ``text``; None if it lacks a label or toxic texts have no words."""
     totals = labelled.select("label", "text").repartition(8).mapInArrow(_document_counts, "counts binary").collect()
     clean, toxic = sum((np.frombuffer(r["counts"], dtype=np.int32).reshape(2, BUCKETS) for r in totals), np.zeros((2, BUCKETS), dtype=np.int64))
-    n_clean, n_toxic = (max(1, n) for n in np.bincount([r["label"] for r in labelled.select("label").collect()], minlength=2))
-    telling = (toxic >= max(5, n_toxic / 100)) & (toxic / n_toxic >= 30 * (clean + 0.5) / n_clean)
-    rows = labelled.select("label", "text").mapInArrow(_training_sentences(telling), "found binary, toxic binary, size binary").collect()
-    if not rows or not telling.any():
+    n_clean, n_toxic = np.bincount([r["label"] for r in labelled.select("label").collect()], minlength=2)
+    if not n_clean or not toxic.any():
         return None
+    telling = telling_features(clean, toxic, n_clean, n_toxic)
+    rows = labelled.select("label", "text").mapInArrow(_training_sentences(telling), "found binary, toxic binary, size binary").collect()
     rows.sort()
     found = np.frombuffer(b"".join(r["found"] for r in rows), dtype=np.int32).reshape(-1, 1 + len(BEGINNINGS))
     marked = np.frombuffer(b"".join(r["toxic"] for r in rows), dtype=bool).astype(float)
@@ -221,8 +236,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text")
     ``labelled`` is a bounded table of ``label`` (0 or 1) and ``text``. Returns one
     row per input row: ``document`` (the row as it was, whatever its columns),
     ``score`` and ``toxic_spans``, the character offsets of toxic words. NULL and
-    empty texts have no spans and the score of a text without toxic words. If the
-    labelled texts show no toxic words, every score is 0.
+    empty texts have no spans and the score of a text without toxic words. Without
+    labelled texts of both kinds there is nothing to compare, and every score is 0.
     """
     rows = docs.select(F.struct("*").alias("document"), F.col(text_col).alias("text"))
     spans = "array<struct<start: int, stop: int>>"

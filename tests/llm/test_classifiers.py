@@ -6,7 +6,7 @@ import numpy as np
 
 from starmart.llm.quality import document_quality, score_quality
 from starmart.llm.tables import documents, read_table
-from starmart.llm.toxicity import chain_logits, document_toxicity, score_toxicity
+from starmart.llm.toxicity import chain_logits, document_toxicity, score_toxicity, telling_features
 
 
 def held_out_rates(spark, root, job, label):
@@ -39,6 +39,23 @@ def test_toxic_words_are_located(spark, texts):
     assert {r.score for r in score_toxicity(texts(rows), labelled.limit(0)).collect()} == {0.0}
 
 
+def test_few_toxic_labels(spark, texts, data_dir):
+    # Invented chat lines; "blorg" stands for an insult.
+    labelled = [(0, f"have a nice day {i}. see you there") for i in range(40)] + [(1, f"have a nice day, blorg{' ' * i}. see you") for i in range(4)]
+    got = {r.document.doc_id: r.score for r in score_toxicity(texts(["hi blorg. see you", "have a nice day"]), spark.createDataFrame(labelled, "label int, text string")).collect()}
+    assert got[0] > 0.7 > got[1]
+    one = spark.createDataFrame(labelled[:41], "label int, text string")
+    got = {r.document.doc_id: r.score for r in score_toxicity(texts(["hi blorg. see you", "have a nice day"]), one).collect()}
+    assert got[0] > got[1] > 0
+    toxic, clean = held_out_rates(spark, f"{data_dir}/sf0.001", document_toxicity, "toxic")
+    assert toxic > 0 and clean > 0.95
+
+
+def test_rare_toxic_words_are_learned():
+    clean, toxic = np.array([0, 0, 9000, 170, 0]), np.array([19, 1, 1000, 19, 0])
+    assert telling_features(clean, toxic, 18_000, 2000).tolist() == [True, False, False, False, False]
+
+
 def test_quality_of_odd_texts(spark, texts):
     labelled = spark.createDataFrame([(i % 2, "good words in a line" if i % 2 else "@@ @@ !!") for i in range(50)], "label int, text string")
     got = {r.doc_id: r.score for r in score_quality(texts([None, "", "good words", "@@ !!", "a " * 100_000]), labelled).collect()}
