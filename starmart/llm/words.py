@@ -81,6 +81,22 @@ class Words:
             out[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         return out
 
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """The kept words of each text, joined by single spaces."""
+        chosen = np.flatnonzero(kept)
+        borders = np.searchsorted(chosen, self.first)
+        stops = self.ends[chosen] + 1  # one separator after each word but a text's last
+        stops[borders[1:][borders[1:] > borders[:-1]] - 1] -= 1
+        edges = np.zeros(len(self.data) + 1, dtype=np.int8)
+        edges[self.starts[chosen]] += 1
+        edges[stops] -= 1
+        inside = np.cumsum(edges[:-1], dtype=np.int8) > 0
+        text = np.where(WORD_BYTE[self.data], self.data, np.uint8(32))[inside]
+        sizes = np.concatenate([[0], np.cumsum(stops - self.starts[chosen])])[borders]
+        kind = np.int32 if len(text) < 1 << 31 else np.int64
+        make = pa.StringArray if kind is np.int32 else pa.LargeStringArray
+        return make.from_buffers(len(self.first) - 1, pa.py_buffer(sizes.astype(kind)), pa.py_buffer(text))
+
 
 def find_words(data: np.ndarray, borders: np.ndarray, classes: np.ndarray = WORD_BYTE) -> Words:
     """Longest runs of bytes of one class, class 0 excepted, in the texts data[borders[i]:borders[i + 1]]."""
