@@ -1,9 +1,9 @@
 """Joins: the star join, current dimension versions and as-of lookups.
 
 Dimensions are small (bounded by calendar days, segments, products and
-countries, not by sales volume), so each is broadcast after a size check
-and the star join runs inside the fact's scan stage. A dimension that
-outgrows the limit falls back to a shuffle join with the same result.
+countries, not by sales volume). Spark broadcasts a stored one if its size
+allows, and the star join then runs inside the fact's scan stage; a larger
+one is joined by a shuffle, with the same result.
 """
 
 from __future__ import annotations
@@ -34,6 +34,23 @@ def current_dimensions(dims: dict[str, DataFrame], batch: str = "_ingestion_date
     return out
 
 
+def merge_versions(current: DataFrame | None, rows: DataFrame, name: str, batch: str = "_ingestion_date") -> DataFrame:
+    """Merge rows of one or more batches into dimension ``name``'s current table.
+
+    The table has one row per key: the attributes of the latest batch (ties by
+    greatest attribute tuple), that ``batch``, and ``versions``, all attribute tuples
+    the key ever had. Batches may be merged in any order and more than once. A tuple
+    that a repeated batch no longer holds stays: merge all batches anew to lose it.
+    """
+    key, _, attrs = DIMENSIONS[name]
+    state = [key, F.struct(batch, *attrs).alias("latest")]
+    merged = rows.select(*state, F.array(F.struct(*attrs)).alias("versions"))
+    if current is not None:
+        merged = merged.unionByName(current.select(*state, "versions"))
+    merged = merged.groupBy(key).agg(F.max("latest").alias("latest"), F.array_distinct(F.flatten(F.collect_set("versions"))).alias("versions"))
+    return merged.select(key, "latest.*", "versions")
+
+
 def star_join(fact: DataFrame, dims: dict[str, DataFrame], batch: str | None = "_ingestion_date") -> DataFrame:
     """Left-join each fact row to the current version of its dimensions.
 
@@ -78,7 +95,6 @@ def price_lookup(sales: DataFrame, prices: DataFrame) -> DataFrame:
         F.col("valid_from").alias("__from"),
         F.col("valid_until").alias("__until"),
     )
-    periods = periods
     cond = (
         (sales["product"] == periods["__product"])
         & (sales["date"] >= periods["__from"])

@@ -2,8 +2,9 @@
 
 Keys are computed from the natural key (``starmart.functions.keys``), the
 same way in dimensions and in the fact, so the fact is a pure projection
-of silver (no shuffle, no lookup) and each dimension is a distinct over a
-few columns (a partial aggregate per task, then a small shuffle).
+of silver (no shuffle, no lookup). The distinct members of all dimensions
+that come from sales are found in one pass and stored; each dimension is
+then built from that small table.
 
 With ``batch`` set (normally ``_ingestion_date``), dimensions are built
 per batch so each batch can be stored and replaced on its own.
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, month_name
 from starmart.functions.keys import surrogate_key
+from starmart.sources.storage import stored
 
 # Dimension name -> (key column, natural key column, attribute columns).
 DIMENSIONS = {
@@ -113,13 +115,39 @@ def fact_sales(sales: DataFrame, batch: str | None = "_ingestion_date") -> DataF
     )
 
 
-def gold_tables(sales: DataFrame, countries: DataFrame, batch: str = "_ingestion_date") -> dict[str, DataFrame]:
-    """The five per-batch dimensions and the fact, from silver sales and countries."""
-    return {
-        "dim_date": dim_date(sales, batch),
-        "dim_segment": dim_segment(sales, batch),
-        "dim_discount_band": dim_discount_band(sales, batch),
-        "dim_country": dim_country(countries, batch),
-        "dim_product": dim_product(sales, batch),
-        "fact_sales": fact_sales(sales, batch),
-    }
+# Dimensions built from sales, and the columns they take from them.
+SALES_DIMENSIONS = {
+    "dim_date": ("date",),
+    "dim_segment": ("segment",),
+    "dim_discount_band": ("discount_band",),
+    "dim_product": ("product", "manufacturing_price", "sale_price"),
+}
+BUILDERS = {"dim_date": dim_date, "dim_segment": dim_segment, "dim_discount_band": dim_discount_band, "dim_product": dim_product}
+GOLD_TABLES = ("dim_date", "dim_segment", "dim_discount_band", "dim_country", "dim_product", "fact_sales")
+
+
+def dimension_members(sales: DataFrame, names, batch: str) -> DataFrame:
+    """Distinct members per batch of the dimensions named, found in one pass over the sales.
+
+    ``dimension`` names the dimension of a row; columns of the others are NULL.
+    """
+    columns = [SALES_DIMENSIONS[n] for n in names]
+    named = F.coalesce(*[F.when(F.grouping(own[0]) == 0, F.lit(n)) for n, own in zip(names, columns)])
+    sets = [[F.col(batch), *map(F.col, own)] for own in columns]
+    return sales.groupingSets(sets, batch, *(c for own in columns for c in own)).agg(named.alias("dimension"))
+
+
+def gold_tables(sales: DataFrame, countries: DataFrame, batch: str = "_ingestion_date", names=GOLD_TABLES) -> dict[str, DataFrame]:
+    """The per-batch dimensions and the fact named, from silver sales and countries."""
+    out = {}
+    shared = [n for n in SALES_DIMENSIONS if n in names]
+    if shared:
+        members = stored(dimension_members(sales, shared, batch), "dimension-members")
+    for name in names:
+        if name == "dim_country":
+            out[name] = dim_country(countries, batch)
+        elif name == "fact_sales":
+            out[name] = fact_sales(sales, batch)
+        else:
+            out[name] = BUILDERS[name](members.where(F.col("dimension") == name), batch)
+    return out

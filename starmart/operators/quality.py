@@ -12,8 +12,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import DAY_FIRST, ISO, parse_date, parse_with
-from starmart.functions.money import ratio, to_money
+from starmart.functions.dates import DAY_FIRST, ISO, parse_with
+from starmart.functions.money import to_money
 from starmart.sources.feed import batch_date, source_system
 
 

@@ -32,7 +32,6 @@ from starmart.plans.sql_parts import (
     with_,
 )
 from starmart.sources import storage
-from starmart.sources.feed import landings
 
 
 def null_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +60,7 @@ def distinct_clean_values_job(spark: SparkSession, root: str) -> DataFrame:
 def quality_by_file_job(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: defect counts of its latest landing and how often it landed."""
     landed = Landed(spark, root)
-    counts = landings(landed.feed).groupBy("source_file").agg(F.count(F.lit(1)).alias("landings"))
+    counts = landed.landings.groupBy("source_file").agg(F.count(F.lit(1)).alias("landings"))
     return file_scorecard(landed.latest, landed.aliases, counts)
 
 
@@ -73,7 +72,7 @@ def quarantine_rejected_rows_job(spark: SparkSession, root: str, store: str | No
     store = store or storage.work_root(spark, "quarantine")
     landed = Landed(spark, root)
     rejected = rejected_rows(landed.latest)
-    processed = [r["batch_date"] for r in landed.batches.select("batch_date").distinct().collect()]
+    processed = [r["batch_date"] for r in landed.batches.collect()]
     storage.write_batches(rejected, store, processed, by="batch_date")
     back = storage.read_table(spark, store, by="batch_date", schema=rejected.schema)
     return back.select(
@@ -95,7 +94,7 @@ def unmatched_countries_job(spark: SparkSession, root: str) -> DataFrame:
     """Sales countries missing from their batch's snapshot."""
     landed = Landed(spark, root)
     per_batch = landed.silver.groupBy("_ingestion_date", "country").agg(F.count(F.lit(1)).alias("rows"))
-    known = countries_for_batches(landed.batches, landed.snapshots, landed.aliases) .select(F.col("batch_date").alias("_ingestion_date"), "country") .distinct()
+    known = countries_for_batches(landed.batches, landed.snapshots, landed.aliases).select(F.col("batch_date").alias("_ingestion_date"), "country").distinct()
     missing = per_batch.join(known, ["_ingestion_date", "country"], "left_anti")
     return missing.groupBy("country").agg(
         F.sum("rows").alias("rows"),
@@ -201,8 +200,8 @@ def batch_totals_job(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_fact_keys_job(spark: SparkSession, root: str) -> DataFrame:
     """Fact keys with no dimension row, and NULL keys, per key column."""
-    gold = Landed(spark, root).gold
-    fact = gold["fact_sales"]
+    landed = Landed(spark, root)
+    fact, gold = landed.fact, landed.dimensions(DIMENSIONS)
     used = fact.select(
         F.explode(F.array(*[F.struct(F.lit(k).alias("column_name"), F.col(k).cast("bigint").alias("key")) for k in FACT_KEYS])).alias("p")
     ).groupBy("p.column_name", "p.key").agg(F.count(F.lit(1)).alias("rows"))
@@ -216,7 +215,7 @@ def orphan_fact_keys_job(spark: SparkSession, root: str) -> DataFrame:
 
 def dimension_key_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     """Dimension keys stored with more than one attribute tuple across batches."""
-    gold = Landed(spark, root).gold
+    gold = Landed(spark, root).dimensions(DIMENSIONS)
     out = None
     for name, (key, _, attrs) in DIMENSIONS.items():
         part = (

@@ -6,12 +6,16 @@ Layout under one root folder::
     landing/countries/countries-data-<d>.csv/          refreshed snapshots
     silver/sales, silver/countries                     partitioned by _ingestion_date
     gold/dim_*, gold/fact_sales                        partitioned by _ingestion_date
+    gold/report_sums                                   each batch's part in the reports
+    current/dim_*                                      one row per key, latest batch wins
     reports/<run_date>/<report>/                       one headed CSV each
     runs/_ingestion_date=<d>/                          completion ledger
 
 Every write for a batch replaces that batch's partition only, so a run
 can be repeated, backfilled or resumed after a stop without doubling or
-losing rows. The run date is always an argument, never the clock.
+losing rows. The run date is always an argument, never the clock. Reports
+over all history add up the stored sums per batch and join them to the
+current dimensions, so a daily run reads no earlier batch's facts.
 """
 
 from __future__ import annotations
@@ -24,14 +28,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import reports as report_ops
-from starmart.operators.joins import current_dimensions
-from starmart.operators.model import gold_tables
+from starmart.operators.joins import merge_versions
+from starmart.operators.model import GOLD_TABLES, gold_tables
 from starmart.plans.silver import silver_countries, silver_sales
 from starmart.sources import storage
 from starmart.sources.csv import land_sales_files, scan_landed_sales, write_single_csv
-from starmart.sources.feed import batch_date, latest_landing
+from starmart.sources.feed import batch_date
+from starmart.sources.landings import index_landings, latest_landing
 
-GOLD_TABLES = ("dim_date", "dim_segment", "dim_discount_band", "dim_country", "dim_product", "fact_sales")
 DIMENSION_TABLES = GOLD_TABLES[:-1]
 SILVER_TABLES = ("silver_sales", "silver_countries")
 
@@ -73,7 +77,7 @@ class Lakehouse:
     def path(self, table: str) -> str:
         if table in SILVER_TABLES:
             return f"{self.root}/silver/{table.split('_', 1)[1]}"
-        if table in GOLD_TABLES:
+        if table in GOLD_TABLES or table == "report_sums":
             return f"{self.root}/gold/{table}"
         if table == "runs":
             return f"{self.root}/runs"
@@ -92,6 +96,12 @@ class Lakehouse:
         """One batch of a stored table; only that partition's files are read."""
         return storage.read_partition(self.spark, self.path(table), as_date(run_date).isoformat())
 
+    def holds_any(self, dates) -> bool:
+        """Whether gold tables of any of these batches were written before, in full or in part."""
+        if not self.exists("dim_country"):
+            return False
+        return len(dates) > 1 or storage.table_exists(self.spark, f"{self.path('dim_country')}/{storage.BATCH}={as_date(dates[0]).isoformat()}")
+
     def scan_landed(self, run_date=None) -> DataFrame:
         """Landed sales lines read back with the declared CSV schema."""
         return scan_landed_sales(self.spark, self.landing_sales, run_date)
@@ -110,11 +120,13 @@ class Lakehouse:
             return metrics["rows"] if metrics else df.count()
         return self.write(df, name, run_date, batches)
 
-    def store_gold(self, tables: dict[str, DataFrame], run_date=None, batches=None, on_step=None) -> dict[str, int]:
+    def store_gold(self, tables: dict[str, DataFrame], run_date=None, batches=None, on_step=None, sums: bool = True) -> dict[str, int]:
         """Store the dimensions given (as concurrent Spark jobs), then the fact last.
 
         The fact is written only after every dimension write has finished,
-        so a stop in between never leaves facts without their dimensions.
+        so a stop in between never leaves facts without their dimensions. Its sums by
+        the keys of the reports are stored just before it, from the same input, unless
+        ``sums`` is unset.
         """
         counts = {}
         dims = [t for t in DIMENSION_TABLES if t in tables]
@@ -126,19 +138,53 @@ class Lakehouse:
             if on_step:
                 on_step(name)
         if "fact_sales" in tables:
+            if sums:
+                self._store_one("report_sums", report_ops.key_sums(tables["fact_sales"], batch=storage.BATCH), run_date, batches)
             counts["fact_sales"] = self._store_one("fact_sales", tables["fact_sales"], run_date, batches)
             if on_step:
                 on_step("fact_sales")
         return counts
 
+    def damaged_batches(self) -> DataFrame:
+        """Batches whose stored facts differ from the sums kept when they were written."""
+        kept = self.table("report_sums").where("keys = 'date'").groupBy(F.col(storage.BATCH).alias("batch_date"))
+        kept = kept.agg(F.sum("rows").alias("rows_recorded"), F.sum("s").cast("decimal(28,2)").alias("sales_recorded"))
+        found = self.table("fact_sales").groupBy(F.col(storage.BATCH).alias("batch_date"))
+        found = found.agg(F.count(F.lit(1)).alias("rows_found"), F.sum("sales").cast("decimal(28,2)").alias("sales_found"))
+        both = kept.join(found, "batch_date", "full").fillna(0, ["rows_recorded", "rows_found"])
+        same = F.col("rows_recorded").eqNullSafe(F.col("rows_found")) & F.col("sales_recorded").eqNullSafe(F.col("sales_found"))
+        return both.where(~same).select("batch_date", "rows_recorded", "rows_found", "sales_recorded", "sales_found")
+
+    def merge_dimensions(self, dims: dict[str, DataFrame], rebuild: bool) -> None:
+        """Merge the dimension rows of new batches into the current tables.
+
+        ``rebuild`` merges all stored batches anew instead, because some of the new
+        ones were stored before: attributes they no longer hold have to go again.
+        """
+
+        def merge(name: str) -> None:
+            path = f"{self.root}/current/{name}"
+            kept = not rebuild and storage.table_exists(self.spark, path)
+            merged = merge_versions(self.spark.read.parquet(path) if kept else None, self.table(name) if rebuild else dims[name], name)
+            if kept:
+                merged = storage.stored(merged, name)  # its old content is replaced
+            merged.coalesce(1).write.mode("overwrite").parquet(path)
+
+        with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
+            for job in [pool.submit(merge, name) for name in DIMENSION_TABLES]:
+                job.result()
+
+    def current_dimensions(self) -> dict[str, DataFrame]:
+        """The stored current tables: one row per key, with all ``versions`` it had."""
+        return {name: self.spark.read.parquet(f"{self.root}/current/{name}") for name in DIMENSION_TABLES}
+
     def gold(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in GOLD_TABLES}
 
     def reports(self) -> dict[str, DataFrame]:
-        """The four reports over all stored history, from current dimension versions."""
-        gold = self.gold()
-        current = current_dimensions({d: gold[d] for d in DIMENSION_TABLES})
-        return {name: report_ops.build_report(name, gold["fact_sales"], current) for name in report_ops.REPORTS}
+        """The four reports over all stored history, from sums per batch and current dimensions."""
+        sums, current = self.table("report_sums"), self.current_dimensions()
+        return {name: report_ops.build_report(name, sums, current) for name in report_ops.REPORTS}
 
     def export_reports(self, run_date) -> dict[str, int]:
         """Write each report as one headed CSV in the run date's folder, rows in order."""
@@ -146,7 +192,7 @@ class Lakehouse:
 
         def export(name: str, df: DataFrame) -> int:
             seen = Observation()
-            write_single_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{folder}/{name}")
+            write_single_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{folder}/{name}", report_ops.report_order(name))
             metrics = storage.observed_metrics(seen)
             return metrics["rows"] if metrics else df.count()
 
@@ -209,10 +255,11 @@ def run_batch(
     spark = house.spark
     step = on_step or (lambda name: None)
     d = as_date(run_date)
-    files = latest_landing(batch_rows(feed, d))
-    if files.select("source_file").limit(1).count() == 0:
+    lines = batch_rows(feed, d)
+    landings = index_landings(lines)
+    if landings.isEmpty():
         raise FileNotFoundError(f"no sales file for batch date {d}")
-    land_sales_files(files, house.landing_sales)
+    land_sales_files(latest_landing(lines, landings), house.landing_sales)
     step("land")
     counts = {"silver_sales": house.write(silver_sales(house.scan_landed(d), aliases), "silver_sales", d)}
     step("silver_sales")
@@ -220,7 +267,10 @@ def run_batch(
     counts["silver_countries"] = house.write(countries, "silver_countries", d)
     step("silver_countries")
     tables = gold_tables(house.batch("silver_sales", d), house.batch("silver_countries", d))
+    again = house.holds_any([d])
     counts.update(house.store_gold(tables, d, on_step=step))
+    house.merge_dimensions(tables, rebuild=again)
+    step("current_dimensions")
     if export:
         counts.update(house.export_reports(d))
         step("reports")
@@ -238,6 +288,7 @@ def load_batches(
     record: bool = True,
     land: bool = True,
     tables=SILVER_TABLES + GOLD_TABLES,
+    reports: bool = True,
 ) -> list[dt.date]:
     """Process many batch dates at once through landing, silver and gold.
 
@@ -250,10 +301,9 @@ def load_batches(
     from them; without it silver is cleaned straight from the feed rows.
     ``tables`` names the stored tables to write; gold is built from stored
     silver when silver is written, else from silver cleaned in the same
-    plan. Returns the batch dates processed.
+    plan. ``reports`` keeps the tables up to date that reports read. Returns the
+    batch dates processed.
     """
-    from starmart.sources.feed import batch_dates
-
     spark = house.spark
     rows = feed
     if dates is not None:
@@ -261,15 +311,16 @@ def load_batches(
         if not wanted:
             return []
         rows = feed.where(batch_date().isin(wanted))
-    processed = sorted(r[0] for r in batch_dates(rows).collect())
+    landings = index_landings(rows)
+    processed = sorted(r[0] for r in landings.where("batch_date is not null").select("batch_date").distinct().collect())
     if not processed:
         return []
     batches = _batch_frame(spark, processed)
     if land:
-        land_sales_files(latest_landing(rows), house.landing_sales)
+        land_sales_files(latest_landing(rows, landings), house.landing_sales)
         source = house.scan_landed().where(batch_date().isin(processed))
     else:
-        source = latest_landing(rows)
+        source = latest_landing(rows, landings)
     silver = {
         "silver_sales": silver_sales(source, aliases),
         "silver_countries": silver_countries(batches, snapshots, aliases),
@@ -284,7 +335,11 @@ def load_batches(
     sales, countries = silver["silver_sales"], silver["silver_countries"]
     gold = [t for t in GOLD_TABLES if t in tables]
     if gold:
-        house.store_gold({k: v for k, v in gold_tables(sales, countries).items() if k in gold}, batches=processed)
+        again = house.holds_any(processed)
+        built = gold_tables(sales, countries, names=gold)
+        house.store_gold(built, batches=processed, sums=reports)
+        if reports and len(gold) == len(GOLD_TABLES):
+            house.merge_dimensions(built, rebuild=again)
     if record:
         house.record_done(processed)
     return processed

@@ -24,7 +24,8 @@ from starmart.sources.csv import (
     scan_landed_sales,
     write_snapshot_file,
 )
-from starmart.sources.feed import FEED_COLUMNS, batch_date, latest_landing, source_system
+from starmart.sources.feed import FEED_COLUMNS, batch_date, source_system
+from starmart.sources.landings import index_landings, latest_landing
 from starmart.sources.snapshots import (
     SNAPSHOT_COLUMNS,
     refresh_snapshot,
@@ -54,10 +55,11 @@ def scan_sales_csv_job(spark: SparkSession, root: str, store: str | None = None)
 
 def scan_dated_batch(feed: DataFrame, run_date) -> DataFrame:
     """Latest-landing lines of one run date's files, all systems; fails when there are none."""
-    rows = latest_landing(batch_rows(feed, run_date))
-    if rows.select("source_file").limit(1).count() == 0:
+    rows = batch_rows(feed, run_date)
+    index = index_landings(rows)
+    if index.isEmpty():
         raise FileNotFoundError(f"no sales file for batch date {as_date(run_date)}")
-    return rows
+    return latest_landing(rows, index)
 
 
 def scan_dated_batch_job(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -126,7 +128,7 @@ def redelivery_diff(feed: DataFrame) -> DataFrame:
     than once, and lines are compared as bags by counting each distinct
     line per landing (NULL equal to NULL, as grouping treats it).
     """
-    per_landing = feed.groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("rows"))
+    per_landing = index_landings(feed).select("source_file", "landed_at", "rows")
     ranked = per_landing.withColumn(
         "rank", F.row_number().over(Window.partitionBy("source_file").orderBy(F.desc("landed_at")))
     ).withColumn("landings", F.count(F.lit(1)).over(Window.partitionBy("source_file")))

@@ -1,21 +1,24 @@
 """Jobs that build the star schema and the reports over all history.
 
 Each takes a Spark session and the folder holding the landed tables and
-returns a lazy DataFrame. The gold tables are derived in the same plan
-(per batch, as they would be stored), reduced to their current versions
-and joined to the fact.
+returns a DataFrame whose plan reads the sales once: the dimensions they
+join are small and stored beforehand.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import model, reports
-from starmart.operators.joins import current_dimensions, star_join
+from starmart.operators.joins import current_dimensions, merge_versions, star_join
 from starmart.operators.reports import REPORT_DIMENSIONS
 from starmart.plans.landed import Landed
 from starmart.plans.sql_parts import COUNTRIES, GOLD, KEYS, LATEST, SILVER, WITH_STAR, with_
+from starmart.sources import storage
 
 STAR_COLUMNS = (
     "date_key",
@@ -47,22 +50,15 @@ STAR_COLUMNS = (
 )
 
 
-def star(landed: Landed, names=None, fact: DataFrame | None = None) -> DataFrame:
-    gold = landed.gold
-    names = names or [n for n in gold if n != "fact_sales"]
-    fact = gold["fact_sales"] if fact is None else fact
-    return star_join(fact, {n: gold[n] for n in names})
-
-
-def report(landed: Landed, name: str, fact: DataFrame | None = None) -> DataFrame:
-    gold = landed.gold
-    fact = gold["fact_sales"] if fact is None else fact
-    current = current_dimensions({d: gold[d] for d in REPORT_DIMENSIONS[name]})
-    return reports.build_report(name, fact, current)
+def report(landed: Landed, name: str) -> DataFrame:
+    current = current_dimensions(landed.dimensions(REPORT_DIMENSIONS[name]))
+    return reports.report_from_facts(name, landed.fact, current)
 
 
 def star_join_job(spark: SparkSession, root: str) -> DataFrame:
-    return star(Landed(spark, root)).select(*STAR_COLUMNS)
+    """Every fact with the attributes of its five dimensions."""
+    landed = Landed(spark, root)
+    return star_join(landed.fact, landed.dimensions(model.DIMENSIONS)).select(*STAR_COLUMNS)
 
 
 def report_country_product_job(spark: SparkSession, root: str) -> DataFrame:
@@ -81,35 +77,21 @@ def report_country_population_sales_job(spark: SparkSession, root: str) -> DataF
     return report(Landed(spark, root), "report_country_population_sales")
 
 
-def report_country_product_for_batch_job(spark: SparkSession, root: str, run_date=None) -> DataFrame:
-    """The country-product report over one batch's facts only."""
-    landed = Landed(spark, root)
-    run_date = run_date or landed.max_batch_date()
-    fact = landed.gold["fact_sales"].where(F.col("_ingestion_date") == F.lit(str(run_date)).cast("date"))
-    return report(landed, "report_country_product", fact)
-
-
 def current_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per dimension key: the batch of its current version and its number of versions."""
-    gold = Landed(spark, root).gold
+    """Per dimension key: the batch of its current version and its number of versions.
+
+    Each dimension's current table is stored with all batches but the last, and the
+    last batch is merged into it, as a daily run does.
+    """
+    landed = Landed(spark, root)
+    last = F.lit(landed.max_batch_date())
     parts = []
-    for name, (key, _, attrs) in model.DIMENSIONS.items():
-        dim = gold[name]
-        current = current_dimensions({name: dim})[name]
-        versions = dim.groupBy(F.col(key).alias("own_key")).agg(F.count_distinct(F.struct(*attrs)).alias("versions"))
-        parts.append(
-            current.join(versions, current[key].eqNullSafe(versions["own_key"]))
-            .select(
-                F.lit(name).alias("table_name"),
-                F.col(key).cast("bigint").alias("key"),
-                F.col("_ingestion_date").alias("version_date"),
-                "versions",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for name, rows in landed.dimensions(model.DIMENSIONS).items():
+        current = storage.stored(merge_versions(None, rows.where(F.col(storage.BATCH) < last), name), name)
+        current = storage.stored(merge_versions(current, rows.where(F.col(storage.BATCH) == last), name), name)
+        key = F.col(model.DIMENSIONS[name][0]).cast("bigint").alias("key")
+        parts.append(current.select(F.lit(name).alias("table_name"), key, F.col(storage.BATCH).alias("version_date"), F.size("versions").cast("bigint").alias("versions")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def dim_job(name: str):
@@ -132,7 +114,7 @@ dim_product_job = dim_job("dim_product")
 
 
 def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
-    return Landed(spark, root).gold["fact_sales"]
+    return Landed(spark, root).fact
 
 
 # DuckDB statements of the same jobs, used by the tests as an independent check.
@@ -211,51 +193,32 @@ FROM versions GROUP BY table_name, key"""
 )
 
 
-def _measure(df: DataFrame, check: str, side: str, value) -> DataFrame:
-    return df.agg(value.cast("decimal(38,2)").alias("value")).select(
-        F.lit(check).alias("check_name"), F.lit(side).alias("side"), "value"
-    )
-
-
 def reconcile_totals_job(spark: SparkSession, root: str) -> DataFrame:
     """Checks that the star and reports add up, as (expected, actual, ok) per check.
 
-    Each side is a one-row aggregate; all are unioned and paired by check
-    name, so the whole reconciliation is one lazy plan.
+    The fact is stored once, and the rows, sales and profit of silver are recorded
+    while it is written. They are compared with what the stored fact, its join with
+    the dimensions and the reports built from it hold, one aggregate for each.
     """
     landed = Landed(spark, root)
-    silver = landed.silver
-    gold = landed.gold
-    fact = gold["fact_sales"]
-    joined = star(landed)
-    current = current_dimensions({d: gold[d] for d in gold if d != "fact_sales"})
-    built = {name: reports.build_report(name, fact, current) for name in reports.REPORTS}
-    n = F.count(F.lit(1))
-    fact_sales = F.sum("sales")
-    parts = [
-        _measure(silver, "fact_rows", "expected", n),
-        _measure(fact, "fact_rows", "actual", n),
-        _measure(fact, "join_rows", "expected", n),
-        _measure(joined, "join_rows", "actual", n),
-        _measure(fact, "country_product_profit", "expected", F.sum("profit")),
-        _measure(built["report_country_product"], "country_product_profit", "actual", F.sum("total_profit")),
-    ]
-    for check, name in (
-        ("country_product_sales", "report_country_product"),
-        ("segment_discount_sales", "report_segment_discount"),
-        ("daily_sales_sales", "report_daily_sales"),
-        ("country_population_sales", "report_country_population_sales"),
-    ):
-        parts.append(_measure(fact, check, "expected", fact_sales))
-        parts.append(_measure(built[name], check, "actual", F.sum("total_sales")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    paired = out.groupBy("check_name").agg(
-        F.max(F.when(F.col("side") == "expected", F.col("value"))).alias("expected"),
-        F.max(F.when(F.col("side") == "actual", F.col("value"))).alias("actual"),
-    )
-    return paired.withColumn("ok", F.col("expected").eqNullSafe(F.col("actual")))
+    total = lambda column: F.sum(column).cast("decimal(38,2)")
+    written = Observation()
+    silver = landed.silver.observe(written, F.count(F.lit(1)).alias("rows"), total("sales").alias("sales"), total("profit").alias("profit"))
+    fact = storage.stored(model.fact_sales(silver), "fact")
+    dims = current_dimensions(landed.dimensions(model.DIMENSIONS))
+    sums = storage.stored(reports.key_sums(fact), "report-sums")
+
+    found = fact.agg(F.count(F.lit(1)).alias("rows"), total("sales").alias("sales"), total("profit").alias("profit")).first()
+    joined = star_join(fact, dims, batch=None).count()
+    checks = [("fact_rows", written.get["rows"], found.rows), ("join_rows", found.rows, joined)]
+    for name in reports.REPORTS:
+        built = reports.build_report(name, sums, dims).agg(total("total_sales").alias("sales"), total("total_profit").alias("profit")).first()
+        checks.append((f"{name.removeprefix('report_')}_sales", written.get["sales"], built.sales))
+        if name == "report_country_product":
+            checks.append(("country_product_profit", written.get["profit"], built.profit))
+    rows = [(name, *(None if v is None else Decimal(v) for v in sides)) for name, *sides in checks]
+    sides = spark.createDataFrame(rows, "check_name string, expected decimal(38,2), actual decimal(38,2)")
+    return sides.withColumn("ok", F.col("expected").eqNullSafe(F.col("actual")))
 
 
 RECONCILE_TOTALS_SQL = (

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from starmart.plans.audits import fact_batch_totals
 from starmart.plans.lakehouse import (
     GOLD_TABLES,
-    SILVER_TABLES,
     Lakehouse,
     StopRequested,
     as_date,
@@ -26,14 +25,16 @@ from starmart.plans.lakehouse import (
 )
 from starmart.plans.landed import Landed
 from starmart.operators.joins import current_dimensions
-from starmart.operators.reports import REPORTS, build_report
+from starmart.operators.model import DIMENSIONS
+from starmart.operators.reports import REPORT_DIMENSIONS, REPORTS, build_report, key_sums, report_from_facts, report_order
 from starmart.plans.audits import BATCH_TOTALS_SQL
 from starmart.plans.reporting import REPORT_COUNTRY_PRODUCT_SQL
 from starmart.plans.silver import SILVER_COUNTRIES_COLUMNS, SILVER_SALES_COLUMNS
 from starmart.plans.sql_parts import COUNTRIES, CURRENT, GOLD, KEYS, LATEST, SILVER, STAR, iso, with_
 from starmart.sources import storage
 from starmart.sources.csv import scan_csv, write_single_csv
-from starmart.sources.feed import batch_date, earliest_landing, latest_landing
+from starmart.sources.feed import batch_date
+from starmart.sources.landings import latest_landing, lines_of
 
 
 def _house(spark: SparkSession, name: str, store: str | None = None, gold_mode: str = "replace_batch") -> Lakehouse:
@@ -95,7 +96,7 @@ def gold_star_job(spark: SparkSession, root: str, store: str | None = None) -> D
     """Store the five dimensions and the fact per batch; rows stored per table and batch."""
     landed = Landed(spark, root)
     house = _house(spark, "gold-star", store)
-    load_batches(house, landed.feed, landed.aliases, landed.snapshots, record=False, land=False, tables=GOLD_TABLES)
+    load_batches(house, landed.feed, landed.aliases, landed.snapshots, record=False, land=False, tables=GOLD_TABLES, reports=False)
     return stored_counts(house)
 
 
@@ -116,44 +117,6 @@ def daily_run_job(spark: SparkSession, root: str, run_date=None, store: str | No
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-def _quarter(d: dt.date) -> tuple[int, int]:
-    return (d.year, (d.month - 1) // 3 + 1)
-
-
-def replay(
-    house: Lakehouse,
-    landed: Landed,
-    dates: list[dt.date],
-    chunk: Callable[[dt.date], object] = _quarter,
-    on_step: Callable[[str, str], None] | None = None,
-    resume: bool = False,
-) -> None:
-    """Process ``dates`` in ascending order, one run per chunk, reports after each run.
-
-    Consecutive batch dates with the same ``chunk`` value (by default the
-    calendar quarter) form one run: each batch still replaces only its own
-    partitions, so the state after a run equals that after running its
-    dates one by one, at one distributed write per table instead of one
-    per day. With ``resume``, chunks whose dates are all recorded as done
-    are skipped and the first incomplete one is redone.
-    """
-    groups: dict[object, list[dt.date]] = {}
-    for d in sorted(dates):
-        groups.setdefault(chunk(d), []).append(d)
-    done = house.done_dates() if resume else set()
-    for key, members in groups.items():
-        if resume and set(members) <= done:
-            continue
-        label = str(key)
-        load_batches(house, landed.feed, landed.aliases, landed.snapshots, members, record=False)
-        if on_step:
-            on_step(label, "gold")
-        house.export_reports(members[-1])
-        if on_step:
-            on_step(label, "reports")
-        house.record_done(members)
-
-
 def replay_all_runs_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Replay every batch in order, backfill the three earliest and rerun the latest.
 
@@ -183,17 +146,11 @@ def rerun_batch_job(spark: SparkSession, root: str, run_date=None, store: str |
     house = _house(spark, "rerun", store)
     feed = landed.feed
     if run_date is None:
-        twice = (
-            feed.groupBy("source_file")
-            .agg(F.count_distinct("landed_at").alias("n"))
-            .where(F.col("n") > 1)
-            .select(F.max(batch_date()).alias("d"))
-            .first()["d"]
-        )
+        twice = landed.landings.where("not latest").agg(F.max("batch_date")).first()[0]
         run_date = twice or landed.max_batch_date()
     run_date = as_date(run_date)
-    in_batch = batch_date() == F.lit(run_date)
-    first_copy = earliest_landing(feed.where(in_batch)).unionByName(latest_landing(feed.where(~in_batch)))
+    own = F.col("batch_date").eqNullSafe(F.lit(run_date))
+    first_copy = lines_of(feed, landed.landings.where((own & F.col("first")) | (~own & F.col("latest"))))
     load_batches(house, first_copy, landed.aliases, landed.snapshots, land=False)
     run_batch(house, feed, landed.aliases, landed.snapshots, run_date, export=False)
     return _final_batch_totals(house)
@@ -222,30 +179,32 @@ def rerun_with(
 def resume_after_stop_job(
     spark: SparkSession,
     root: str,
-    stop_at: tuple[int, str] = (3, "gold"),
+    stop_at: tuple[dt.date, str] | None = None,
     store: str | None = None,
 ) -> DataFrame:
-    """Run all batches in order, stop part-way, then restart and finish.
+    """Stop the daily runs after a step of one batch, start them again and finish.
 
-    ``stop_at`` names the run (its position) and step after which the
-    first attempt stops. The restart skips runs recorded as complete and
-    redoes the stopped one. Returns per-batch totals of the final fact.
+    ``stop_at`` names the batch date and the step; by default it is the last date but
+    one, after silver sales are stored. Earlier batches are loaded first, as their
+    own daily runs would have left them. Both starts are the same call: it skips the
+    batches recorded as complete and redoes the others from their first step.
+    Returns per-batch totals of the final fact.
     """
     landed = Landed(spark, root)
     house = _house(spark, "resume", store)
     dates = _dates(landed)
-    seen: list[str] = []
-
-    def stop(label: str, step: str) -> None:
-        if label not in seen:
-            seen.append(label)
-        if (len(seen) - 1, step) == stop_at:
-            raise StopRequested(f"stopped after {step} of run {label}")
-
-    try:
-        replay(house, landed, dates, on_step=stop)
-    except StopRequested:
-        replay(house, landed, dates, resume=True)
+    stop_at = stop_at or (dates[-2:][0], "silver_sales")
+    load_batches(house, landed.feed, landed.aliases, landed.snapshots, [d for d in dates if d < stop_at[0]], land=False)
+
+    def stop(run_date: dt.date, step: str) -> None:
+        if (run_date, step) == stop_at:
+            raise StopRequested(f"stopped after {step} of {run_date}")
+
+    for hook in (stop, None):
+        try:
+            run_batches(house, landed.feed, landed.aliases, landed.snapshots, dates, on_step=hook, resume=True)
+        except StopRequested:
+            continue
     return _final_batch_totals(house)
 
 
@@ -276,6 +235,16 @@ def backfill_range_job(spark: SparkSession, root: str, start_date=None, end_date
     )
 
 
+def report_country_product_for_batch_job(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
+    """The country-product report over one batch, read from that batch's part of the stored fact."""
+    landed = Landed(spark, root)
+    house = _house(spark, "batch-report", store)
+    run_date = run_date or landed.max_batch_date()
+    load_batches(house, landed.feed, landed.aliases, landed.snapshots, record=False, land=False, tables=("fact_sales",), reports=False)
+    current = current_dimensions(landed.dimensions(REPORT_DIMENSIONS["report_country_product"]))
+    return report_from_facts("report_country_product", house.batch("fact_sales", run_date), current)
+
+
 def export_reports_csv_job(spark: SparkSession, root: str, run_date=None, store: str | None = None) -> DataFrame:
     """Export the four reports over all batches to the run date's folder and read them back.
 
@@ -285,11 +254,11 @@ def export_reports_csv_job(spark: SparkSession, root: str, run_date=None, store:
     landed = Landed(spark, root)
     house = _house(spark, "export", store)
     run_date = as_date(run_date or landed.max_batch_date())
-    gold = landed.gold
-    current = current_dimensions({d: gold[d] for d in gold if d != "fact_sales"})
+    current = current_dimensions(landed.dimensions(DIMENSIONS))
+    sums = storage.stored(key_sums(landed.fact), "report-sums")
     folder = house.report_folder(run_date)
     for name in REPORTS:
-        write_single_csv(build_report(name, gold["fact_sales"], current), f"{folder}/{name}")
+        write_single_csv(build_report(name, sums, current), f"{folder}/{name}", report_order(name))
     parts = []
     for name in ("report_country_product", "report_segment_discount", "report_daily_sales", "report_country_population_sales"):
         back = scan_csv(spark, f"{folder}/{name}", _report_schema(name))
@@ -326,7 +295,7 @@ def sink_gold_batches_job(spark: SparkSession, root: str, store: str | None = No
     for mode in ("replace_batch", "append"):
         house = Lakehouse(spark, f"{base}/{mode}", gold_mode=mode)
         for _ in range(2):
-            house.store_gold(tables)
+            house.store_gold(tables, sums=False)
         for t in GOLD_TABLES:
             parts.append(house.table(t).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(mode).alias("mode"), F.lit(t).alias("table_name"), "rows"

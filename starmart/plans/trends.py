@@ -15,7 +15,6 @@ from starmart.operators.clean import drop_incomplete
 from starmart.operators.joins import current_dimensions
 from starmart.plans.landed import Landed
 from starmart.plans.sql_parts import LATEST, WITH_STAR, batch, sale_date, system, with_
-from starmart.sources.feed import batch_date, landings, source_system
 
 DAY_SECONDS = 86_400
 #: Day of the month on which a month's books close, at 00:00 UTC.
@@ -28,10 +27,10 @@ def report_monthly_margin_job(spark: SparkSession, root: str) -> DataFrame:
     Sales without a date form the NULL month, and those whose country has no
     dimension row the NULL country. ``margin`` is profit / sales as a fraction.
     """
-    gold = Landed(spark, root).gold
+    landed = Landed(spark, root)
     month = F.trunc(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), "month")
-    sums = gold["fact_sales"].groupBy("country_key", month.alias("month")).agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
-    countries = current_dimensions({"dim_country": gold["dim_country"]})["dim_country"].select("country_key", "country")
+    sums = landed.fact.groupBy("country_key", month.alias("month")).agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
+    countries = current_dimensions(landed.dimensions(["dim_country"]))["dim_country"].select("country_key", "country")
     totals = sums.join(countries, "country_key", "left").groupBy("country", "month")
     totals = totals.agg(F.sum("sales").cast(TOTAL).alias("total_sales"), F.sum("profit").cast(TOTAL).alias("total_profit"))
     return totals.withColumn("margin", ratio("total_profit", "total_sales"))
@@ -42,8 +41,7 @@ def late_file_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
 
     Later copies of a file do not count, nor do files without a date in their name.
     """
-    files = Landed(spark, root).feed.groupBy("source_file").agg(F.min("landed_at").alias("arrived_at"))
-    files = files.select("source_file", source_system().alias("source_system"), batch_date().alias("batch_date"), "arrived_at")
+    files = Landed(spark, root).landings.where("first").select("source_file", "source_system", "batch_date", F.col("landed_at").alias("arrived_at"))
     due = (F.unix_date("batch_date") + 1).cast("long") * DAY_SECONDS * 1_000_000
     delay = (F.unix_micros("arrived_at") - due) / F.lit(3_600_000_000.0)
     return files.withColumn("delay_hours", delay).where("delay_hours > 24")
@@ -56,8 +54,7 @@ def unusual_batches_job(spark: SparkSession, root: str) -> DataFrame:
     it, if at least four of them have a file: under half of it is ``low``, over
     twice ``high``. Days without a file are ``missing``.
     """
-    files = landings(Landed(spark, root).feed).groupBy("source_file").agg(F.max_by("rows", "landed_at").alias("rows"))
-    days = files.groupBy(source_system().alias("source_system"), batch_date().alias("batch_date")).agg(F.sum("rows").alias("rows"))
+    days = Landed(spark, root).landings.where("latest").groupBy("source_system", "batch_date").agg(F.sum("rows").alias("rows"))
     days = days.where("batch_date is not null")
     later = F.explode(F.expr("transform(sequence(1, 8), week -> date_add(batch_date, 7 * week))"))
     usual = days.select("source_system", later.alias("batch_date"), "rows").groupBy("source_system", "batch_date")
@@ -84,10 +81,11 @@ def sales_as_known_job(spark: SparkSession, root: str) -> DataFrame:
     these changes give what was known. ``change`` is the difference from the closing
     before, NULL if either total is missing.
     """
-    feed = Landed(spark, root).feed
-    last = feed.agg(F.max("landed_at").alias("landed_at")).select(first_closing("landed_at")).first()[0]
+    landed = Landed(spark, root)
+    feed, landings = landed.feed, landed.landings
+    last = landings.agg(F.max("landed_at").alias("landed_at")).select(first_closing("landed_at")).first()[0]
     following = F.lead("landed_at").over(Window.partitionBy("source_file").orderBy("landed_at"))
-    copies = landings(feed).select("source_file", "landed_at", following.alias("next_at"))
+    copies = landings.select("source_file", "landed_at", following.alias("next_at"))
     month = F.trunc(parse_date("sale_date"), "month").alias("month")
     sums = drop_incomplete(feed).groupBy("source_file", "landed_at", month)
     sums = sums.agg(F.count("*").alias("rows"), F.count("sales").alias("priced"), F.sum(to_money("sales")).alias("sales")).where("month is not null")

@@ -127,13 +127,13 @@ def scan_landed_sales(spark: SparkSession, folder: str, run_date=None) -> DataFr
     return df.select(source.alias("source_file"), *[f.name for f in SALES_CSV_SCHEMA.fields])
 
 
-def write_single_csv(df: DataFrame, folder: str) -> None:
-    """Write ``df`` as one headed CSV file in ``folder``, keeping its row order.
+def write_single_csv(df: DataFrame, folder: str, order) -> None:
+    """Write ``df`` as one headed CSV file in ``folder``, its rows in the given order.
 
-    Meant for small, already aggregated results (reports): the sorted rows
-    are brought to one task, so the file holds them in order.
+    Meant for small, already aggregated results (reports): all rows are brought to
+    one task and sorted there, since parts of a sorted result may arrive in any order.
     """
-    df.coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
+    df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
 
 
 def write_snapshot_file(df: DataFrame, folder: str, name: str) -> str:

@@ -34,6 +34,17 @@ def work_root(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/starmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the session's shared work folder and read it back.
+
+    The result no longer depends on the executors that computed it. Later plans
+    read it instead of its sources, and know its size when they choose a join.
+    """
+    path = work_root(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitions(
     df: DataFrame,
     path: str,

@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import DAY_FIRST, ISO, parse_with
 from starmart.operators.quality import file_scorecard
 from starmart.plans.landed import Landed
 from starmart.functions.keys import surrogate_key
@@ -23,7 +22,8 @@ from starmart.operators.model import DIMENSIONS, dim_country
 from starmart.plans.silver import SILVER_SALES_COLUMNS, silver_countries, silver_sales
 from starmart.plans.sql_parts import LATEST, SILVER, batch, with_
 from starmart.sources import storage
-from starmart.sources.feed import batch_date, latest_landing
+from starmart.sources.feed import batch_date
+from starmart.sources.landings import latest_landing
 from starmart.streaming import file_state
 from starmart.streaming.landing_log import append_landings, landing_waves, read_log, wave_rows
 

@@ -1,6 +1,6 @@
 import pytest
 
-from starmart.plans import reporting
+from starmart.plans import reporting, runs
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -14,7 +14,7 @@ CASES = [
     ),
     (
         "report_country_product_for_batch",
-        reporting.report_country_product_for_batch_job,
+        runs.report_country_product_for_batch_job,
         reporting.REPORT_COUNTRY_PRODUCT_FOR_BATCH_SQL,
     ),
     ("dim_date", reporting.dim_date_job, reporting.DIM_DATE_SQL),
