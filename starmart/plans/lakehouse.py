@@ -32,9 +32,10 @@ from starmart.operators.joins import merge_versions
 from starmart.operators.model import GOLD_TABLES, gold_tables
 from starmart.plans.silver import silver_countries, silver_sales
 from starmart.sources import storage
-from starmart.sources.csv import land_sales_files, scan_landed_sales, write_single_csv
+from starmart.sources.csv import land_sales_files, scan_landed_sales, write_single_csv, write_snapshot_file
 from starmart.sources.feed import batch_date
 from starmart.sources.landings import index_landings, latest_landing
+from starmart.sources.snapshots import read_snapshot_files, restamped, snapshot_file_name, snapshot_in_effect, valid_snapshots
 
 DIMENSION_TABLES = GOLD_TABLES[:-1]
 SILVER_TABLES = ("silver_sales", "silver_countries")
@@ -102,6 +103,32 @@ class Lakehouse:
             return False
         return len(dates) > 1 or storage.table_exists(self.spark, f"{self.path('dim_country')}/{storage.BATCH}={as_date(dates[0]).isoformat()}")
 
+    def stored_snapshots(self) -> DataFrame:
+        """Country snapshots that runs have written, with ``source_file``."""
+        return read_snapshot_files(self.spark, self.landing_countries)
+
+    def refresh_snapshots(self, source: DataFrame, dates, max_age_days: int = 180) -> list[dt.date]:
+        """Store a fresh country snapshot for each run date whose latest stored one is too old.
+
+        Fresh rows come from the latest valid file in ``source`` dated on or before the
+        run date, restamped with that date. Returns the run dates a snapshot was
+        written for; repeating a call writes nothing.
+        """
+        valid = lambda snapshots: {r[0] for r in valid_snapshots(snapshots).select("snapshot_date").distinct().collect()}
+        stored = valid(self.stored_snapshots()) if storage.table_exists(self.spark, self.landing_countries) else set()
+        offered, written = valid(source), []
+        for d in sorted(as_date(x) for x in dates):
+            newest = max((s for s in stored if s <= d), default=None)
+            if newest is not None and (d - newest).days <= max_age_days:
+                continue
+            if not any(s <= d for s in offered):
+                raise FileNotFoundError(f"no valid country snapshot on or before {d}")
+            rows = restamped(snapshot_in_effect(source, d), d)
+            write_snapshot_file(rows, self.landing_countries, snapshot_file_name(d))
+            stored.add(d)
+            written.append(d)
+        return written
+
     def scan_landed(self, run_date=None) -> DataFrame:
         """Landed sales lines read back with the declared CSV schema."""
         return scan_landed_sales(self.spark, self.landing_sales, run_date)
@@ -244,11 +271,14 @@ def run_batch(
     run_date,
     on_step: Callable[[str], None] | None = None,
     export: bool = True,
+    refresh: bool = False,
 ) -> dict[str, int]:
     """Process one batch date end to end: land, silver, gold (fact last), reports.
 
     Returns the rows stored for the batch per table and the rows of each
-    report. Fails when no sales file has the batch date. ``on_step`` is
+    report. Fails when no sales file has the batch date. With ``refresh`` the
+    run keeps its own country snapshots: it renews a stale one from ``snapshots``
+    and uses what is stored, as later runs will. ``on_step`` is
     called after each step with its name, which lets a caller stop a run
     part-way; running the batch again replaces whatever was written.
     """
@@ -263,6 +293,9 @@ def run_batch(
     step("land")
     counts = {"silver_sales": house.write(silver_sales(house.scan_landed(d), aliases), "silver_sales", d)}
     step("silver_sales")
+    if refresh:
+        house.refresh_snapshots(snapshots, [d])
+        snapshots = house.stored_snapshots()
     countries = silver_countries(_batch_frame(spark, [d]), snapshots, aliases)
     counts["silver_countries"] = house.write(countries, "silver_countries", d)
     step("silver_countries")

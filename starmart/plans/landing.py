@@ -19,6 +19,7 @@ from starmart.plans.sql_parts import LATEST, batch, snap_date, system, with_
 from starmart.sources import storage
 from starmart.sources.csv import (
     SALES_CSV_SCHEMA,
+    SNAPSHOT_SCHEMA,
     land_sales_files,
     scan_csv,
     scan_landed_sales,
@@ -92,8 +93,6 @@ def refresh_country_snapshot_job(
     if refreshed:
         folder = store or storage.work_root(spark, "snapshots")
         path = write_snapshot_file(rows, folder, snapshot_file_name(run_date))
-        from starmart.sources.csv import SNAPSHOT_SCHEMA
-
         rows = scan_csv(spark, path, SNAPSHOT_SCHEMA).select(
             F.lit(as_date(run_date)).alias("snapshot_date"), *SNAPSHOT_COLUMNS
         )

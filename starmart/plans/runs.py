@@ -29,12 +29,13 @@ from starmart.operators.model import DIMENSIONS
 from starmart.operators.reports import REPORT_DIMENSIONS, REPORTS, build_report, key_sums, report_from_facts, report_order
 from starmart.plans.audits import BATCH_TOTALS_SQL
 from starmart.plans.reporting import REPORT_COUNTRY_PRODUCT_SQL
-from starmart.plans.silver import SILVER_COUNTRIES_COLUMNS, SILVER_SALES_COLUMNS
+from starmart.plans.silver import SILVER_COUNTRIES_COLUMNS, SILVER_SALES_COLUMNS, silver_countries
 from starmart.plans.sql_parts import COUNTRIES, CURRENT, GOLD, KEYS, LATEST, SILVER, STAR, iso, with_
 from starmart.sources import storage
 from starmart.sources.csv import scan_csv, write_single_csv
 from starmart.sources.feed import batch_date
 from starmart.sources.landings import latest_landing, lines_of
+from starmart.sources.snapshots import snapshot_for_dates
 
 
 def _house(spark: SparkSession, name: str, store: str | None = None, gold_mode: str = "replace_batch") -> Lakehouse:
@@ -81,6 +82,29 @@ def scan_silver_partition_job(spark: SparkSession, root: str, run_date=None, sto
     return house.batch("silver_sales", run_date).select(*SILVER_SALES_COLUMNS)
 
 
+def replay_snapshot_refreshes_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Keep the country snapshot fresh over all daily runs, and what each run then used.
+
+    The landed snapshots only supply fresh rows. Every run date gets its countries from
+    the snapshots that this or an earlier run stored. ``source_date`` is the date of the
+    landed file that a stored snapshot was made from.
+    """
+    landed = Landed(spark, root)
+    house = _house(spark, "snapshot-refreshes", store)
+    house.refresh_snapshots(landed.snapshots, _dates(landed))
+    kept = house.stored_snapshots()
+    countries = silver_countries(landed.batches, kept, landed.aliases)
+    house.write(countries, "silver_countries", batches=_dates(landed))
+
+    used = snapshot_for_dates(landed.batches, kept, "batch_date")
+    made = snapshot_for_dates(used.select(F.col("snapshot_date").alias("made_on")).distinct(), landed.snapshots, "made_on")
+    made = made.select(F.col("made_on").alias("snapshot_date"), F.col("snapshot_date").alias("source_date"))
+    totals = house.table("silver_countries").groupBy(F.col("_ingestion_date").alias("batch_date"))
+    totals = totals.agg(F.count(F.lit(1)).alias("rows"), F.sum("population").alias("population"))
+    runs = used.join(made, "snapshot_date").join(totals, "batch_date")
+    return runs.select("batch_date", "snapshot_date", "source_date", F.expr("snapshot_date = batch_date").alias("refreshed"), "rows", "population")
+
+
 def stored_counts(house: Lakehouse, tables=GOLD_TABLES) -> DataFrame:
     """Rows stored per table and batch."""
     parts = [

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import iso_date, month_name
+from starmart.sources.csv import SNAPSHOT_SCHEMA, scan_csv
 
 SNAPSHOT_COLUMNS = (
     "country",
@@ -118,9 +119,14 @@ def refresh_snapshot(
         if latest is None:
             raise FileNotFoundError(f"no snapshot to refresh from on or before {run_date}")
         source = valid.where(F.col("snapshot_date") == F.lit(latest))
-    d = F.lit(run_date)
+    return restamped(source, run_date), True
+
+
+def restamped(rows: DataFrame, run_date) -> DataFrame:
+    """Snapshot rows with all their dates set to ``run_date``."""
+    d = F.lit(_as_date(run_date))
     text = F.date_format(d, "yyyy-MM-dd")
-    fresh = source.select(
+    return rows.select(
         d.alias("snapshot_date"),
         "country",
         "region",
@@ -134,7 +140,6 @@ def refresh_snapshot(
         F.year(d).alias("year_number"),
         text.alias("last_updated"),
     )
-    return fresh, True
 
 
 def snapshot_file_name(run_date) -> str:
@@ -155,14 +160,5 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     Each file lives in its own folder named like the file; the name
     becomes ``source_file`` so the same validity rules apply.
     """
-    from starmart.sources.csv import SNAPSHOT_SCHEMA
-
-    df = (
-        spark.read.schema(SNAPSHOT_SCHEMA)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .csv(folder.rstrip("/") + "/*")
-    )
-    return df.withColumn(
-        "source_file", F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
-    )
+    df = scan_csv(spark, folder.rstrip("/") + "/*", SNAPSHOT_SCHEMA)
+    return df.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1))
