@@ -378,6 +378,14 @@ def load_batches(
     return processed
 
 
+def repair_batches(house: Lakehouse, feed: DataFrame, aliases: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Rebuild the stored facts of damaged batches, and no others; returns what was found."""
+    found = storage.stored(house.damaged_batches(), "damaged-batches")
+    dates = [r.batch_date for r in found.select("batch_date").collect()]
+    load_batches(house, feed, aliases, snapshots, dates, record=False, land=False, tables=("fact_sales",))
+    return found
+
+
 def run_batches(
     house: Lakehouse,
     feed: DataFrame,
