@@ -110,6 +110,18 @@ def find_words(data: np.ndarray, borders: np.ndarray, classes: np.ndarray = WORD
     return Words(data, starts, ends, np.searchsorted(starts, borders), borders)
 
 
+def split_characters(words: Words) -> Words:
+    """Make each Chinese or Japanese character a word of its own, as those scripts have no spaces."""
+    leads = np.flatnonzero((words.data >= 0xE3) & (words.data <= 0xE9))  # of three bytes each: U+3000 to U+9FFF
+    if not len(leads):
+        return words
+    cuts = np.unique(np.concatenate([leads, leads + 3]))
+    at = np.searchsorted(words.starts, cuts, side="right") - 1
+    cuts = cuts[(at >= 0) & (cuts > words.starts[at]) & (cuts < words.ends[at])]
+    starts, ends = np.sort(np.concatenate([words.starts, cuts])), np.sort(np.concatenate([words.ends, cuts]))
+    return Words(words.data, starts, ends, np.searchsorted(starts, words.borders), words.borders)
+
+
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into blocks: first row, last row (excluded), bytes, borders of the texts."""
     if isinstance(column, pa.ChunkedArray):

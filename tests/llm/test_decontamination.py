@@ -46,11 +46,42 @@ def test_edited_copies(spark, texts):
     items = [(0, " ".join(item)), (0, " ".join(item)), (1, None), (2, ""), (3, "a b"), (None, "x y z"), (4, "a b c d")]
     items = spark.createDataFrame(items, "item_id long, text string")
     found = find_leaks(texts(rows), items)
-    assert sorted((r.id, r.item_id) for r in found.collect()) == [(0, 0), (1, 0), (4, 0), (7, 0), (9, 4)]
+    assert sorted((r.id, r.item_id) for r in found.collect()) == [(0, 0), (1, 0), (4, 0), (7, 0), (8, 3), (8, 4), (9, 3), (9, 4)]
     assert found.where("id = 0").select("score", "start", "stop").first() == (1.0, 50, 90)
     assert find_leaks(texts(rows), items.limit(0)).collect() == find_leaks(texts(rows).limit(0), items).collect() == []
 
 
+def test_edited_short_items(spark, texts):
+    """Items of 1 to 20 words with changed, added and dropped words: the same pairs as aligning everything."""
+    rng = random.Random(12)
+    items = [[f"w{rng.randrange(40 if i % 4 == 0 else 900)}" for _ in range(1 + i % 20)] for i in range(200)]
+    rows = []
+    for _ in range(1200):
+        copy = []
+        for word in rng.choice(items):
+            copy += rng.choices([[word], ["new"], [word, "more"], []], [8, 2, 1, 1])[0]
+        around = [[f"w{rng.randrange(900)}" for _ in range(rng.randrange(12))] for _ in range(2)]
+        rows.append(around[0] + copy + around[1])
+    want, long_ones = set(), set()
+    arrays = [np.array([hash(w) for w in item]) for item in items]
+    for d, row in enumerate(rows):
+        words, text = np.array([hash(w) for w in row]), f" {' '.join(row)} "
+        for i, item in enumerate(items):
+            if f" {' '.join(item)} " in text if len(item) <= 3 else len(words) and alignment(arrays[i], words)[0] >= 0.5:
+                want.add((d, i))
+                if len(item) >= 15:
+                    long_ones.add((d, i))
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = {(r.id, r.item_id) for r in find_leaks(texts([" ".join(r) for r in rows]), table).collect()}
+    assert got <= want and want - got <= long_ones and len(want - got) <= 0.05 * len(long_ones)
+
+
+def test_scripts_without_spaces(spark, texts):
+    items = spark.createDataFrame([(1, "東京は日本の首都です"), (2, "水は何度で沸騰しますか"), (3, "犬")], "item_id long, text string")
+    found = find_leaks(texts(["質問:東京は日本の首都でした。", "水は百度で沸騰します", "The answer: 犬x", "山と川"]), items)
+    assert {(r.id, r.item_id) for r in found.collect()} == {(0, 1), (1, 2), (2, 3)}
+
+
 def test_passages_shared_by_many_items(spark, texts):
     rng = random.Random(4)
     some = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
