@@ -49,11 +49,14 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the mix of sources takes, and how many of their words, repeats counted."""
+    """Documents that the mix of sources takes, and how many of their words, repeats counted.
+
+    Documents without words give none and go. ``taken`` replaces a column of that name.
+    """
     taken = mix_sources(docs).where("taken > 0").groupBy("doc_id", "tag").agg(F.max("taken").alias("taken"))
     keyed = docs.select(F.struct("*").alias("document"), F.hash("text").alias("text_tag"))
     joined = keyed.join(taken, F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("text_tag") == F.col("tag")))
-    return joined.select("document.*", "taken")
+    return joined.select(*(F.col("document")[c].alias(c) for c in docs.columns if c != "taken"), "taken")
 
 
 STAGES = [
