@@ -193,6 +193,15 @@ FROM versions GROUP BY table_name, key"""
 )
 
 
+# The check that compares each report's sales.
+SALES_CHECKS = {
+    "report_country_product": "country_product_sales",
+    "report_segment_discount": "segment_discount_sales",
+    "report_daily_sales": "daily_sales_sales",
+    "report_country_population_sales": "country_population_sales",
+}
+
+
 def reconcile_totals_job(spark: SparkSession, root: str) -> DataFrame:
     """Checks that the star and reports add up, as (expected, actual, ok) per check.
 
@@ -211,9 +220,9 @@ def reconcile_totals_job(spark: SparkSession, root: str) -> DataFrame:
     found = fact.agg(F.count(F.lit(1)).alias("rows"), total("sales").alias("sales"), total("profit").alias("profit")).first()
     joined = star_join(fact, dims, batch=None).count()
     checks = [("fact_rows", written.get["rows"], found.rows), ("join_rows", found.rows, joined)]
-    for name in reports.REPORTS:
+    for name, check in SALES_CHECKS.items():
         built = reports.build_report(name, sums, dims).agg(total("total_sales").alias("sales"), total("total_profit").alias("profit")).first()
-        checks.append((f"{name.removeprefix('report_')}_sales", written.get["sales"], built.sales))
+        checks.append((check, written.get["sales"], built.sales))
         if name == "report_country_product":
             checks.append(("country_product_profit", written.get["profit"], built.profit))
     rows = [(name, *(None if v is None else Decimal(v) for v in sides)) for name, *sides in checks]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from starmart.functions.money import MONEY
 from starmart.sources.feed import FEED_COLUMNS, MONEY_COLUMNS, batch_date, source_system
@@ -114,7 +114,7 @@ def scan_landed_sales(spark: SparkSession, folder: str, run_date=None) -> DataFr
     (``landing/sales/<system>/sales-data-<date>.csv``). With ``run_date``
     only that batch's folders are read.
     """
-    df = scan_csv(spark, folder, SALES_CSV_SCHEMA)
+    df = scan_csv(spark, folder, StructType(SALES_CSV_SCHEMA.fields + [StructField("source_system", StringType()), StructField("batch_date", DateType())]))
     if run_date is not None:
         df = df.where(F.col("batch_date") == F.lit(str(run_date)).cast("date"))
     source = F.concat(

@@ -24,6 +24,7 @@ CASES = [
     ("dim_product", reporting.dim_product_job, reporting.DIM_PRODUCT_SQL),
     ("fact_sales", reporting.fact_sales_job, reporting.FACT_SALES_SQL),
     ("current_dimensions", reporting.current_dimensions_job, reporting.CURRENT_DIMENSIONS_SQL),
+    ("reconcile_totals", reporting.reconcile_totals_job, reporting.RECONCILE_TOTALS_SQL),
     ("star_join", reporting.star_join_job, reporting.STAR_JOIN_SQL),
 ]
 
