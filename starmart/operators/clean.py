@@ -6,22 +6,10 @@ into the scan stage: cleaning a batch needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart import DATA_SOURCE
-from starmart.functions.dates import SALE_DATE_FORMATS, parse_date
-from starmart.functions.money import ratio, to_money
-from starmart.functions.names import normalized_names
-
-
-def parse_dates(df: DataFrame, column: str, formats=SALE_DATE_FORMATS, output: str | None = None) -> DataFrame:
-    """Replace a text column by the date it holds (NULL when no format fits).
-
-    Rows are never dropped. With ``output`` the date goes to a new column
-    and the text stays.
-    """
-    return df.withColumn(output or column, parse_date(column, formats))
+from starmart.functions.money import ratio
 
 
 def canonicalize_values(
@@ -30,8 +18,8 @@ def canonicalize_values(
     """Rewrite values equal to a mapping key (exact, case-sensitive).
 
     ``mapping`` is a table of (key, value) with unique keys; other values
-    and NULL pass through. The mapping is broadcast after a size check, so
-    the rewrite happens in the scan stage of ``df``.
+    and NULL pass through. While the mapping is small enough for Spark to
+    broadcast it, the rewrite happens in the scan stage of ``df``.
     """
     m = mapping.select(F.col(key).alias("__alias"), F.col(value).alias("__canonical"))
     joined = df.join(m, F.col(column) == F.col("__alias"), "left")
@@ -71,21 +59,6 @@ def repair_by_ratio(
     return df.withColumn(target, repaired)
 
 
-def normalize_column_names(df: DataFrame) -> DataFrame:
-    """Rename columns to lower-case identifiers; a clash raises."""
-    return df.toDF(*normalized_names(df.columns))
-
-
-def add_lineage(df: DataFrame, ingestion_date, source: str = DATA_SOURCE) -> DataFrame:
-    """Stamp rows with the processing date and source label.
-
-    ``ingestion_date`` is a date, an ISO string or a Column (for example
-    the batch date of each row's file); never the clock.
-    """
-    d = ingestion_date if isinstance(ingestion_date, Column) else F.lit(str(ingestion_date)).cast("date")
-    return df.withColumns({"_ingestion_date": d, "_data_source": F.lit(source)})
-
-
 def sql_step(spark: SparkSession, df: DataFrame, query: str, name: str = "src") -> DataFrame:
     """Transform ``df`` with SQL text that refers to it as ``{name}``.
 
@@ -93,8 +66,3 @@ def sql_step(spark: SparkSession, df: DataFrame, query: str, name: str = "src")
     registered and concurrent jobs cannot see each other's tables.
     """
     return spark.sql(query, **{name: df})
-
-
-def money_columns(df: DataFrame, columns) -> DataFrame:
-    """Cast money columns to exact two-decimal values."""
-    return df.withColumns({c: to_money(c) for c in columns})

@@ -1,3 +1,6 @@
+import datetime as dt
+import re
+
 import pytest
 
 from starmart.plans import cleaning
@@ -23,5 +26,10 @@ def test_matches_sql(spark, data_dir, scale, name, job, sql):
 
 
 def test_sql_transform_parses_dates(spark, data_dir):
-    rows = cleaning.sql_transform_job(spark, f"{data_dir}/sf0.001").where("date IS NOT NULL").limit(5).collect()
-    assert rows and all(r.date is not None for r in rows)
+    """A step written as SQL gives the same dates as the built-in rule, and as plain Python."""
+    found = {r.sale_date: r.date for r in cleaning.sql_transform_job(spark, f"{data_dir}/sf0.001").collect()}
+    formats = {r"\d{4}-\d\d-\d\d": "%Y-%m-%d", r"\d\d/\d\d/\d{4}": "%d/%m/%Y"}
+    for text, date in found.items():
+        form = next((f for pattern, f in formats.items() if re.fullmatch(pattern, text or "")), None)
+        assert date == (form and dt.datetime.strptime(text, form).date()), text
+    assert None in found.values() and len(found) > 500

@@ -11,7 +11,7 @@ from starmart.functions.keys import surrogate_key
 from starmart.functions.names import normalize_name, normalized_names
 from starmart.operators.clean import canonicalize_values, drop_incomplete, repair_by_ratio
 from starmart.operators.joins import current_version, price_lookup, star_join
-from starmart.operators.reports import report_country_product
+from starmart.operators.reports import report_from_facts, report_order
 from starmart.sources.csv import SALES_CSV_SCHEMA, scan_csv, write_single_csv, WRITE_OPTIONS
 
 
@@ -112,11 +112,11 @@ def test_report_order_survives_the_file(spark, tmp_path):
     )
     products = spark.createDataFrame([(1, "p", None, None), (2, "q", None, None)],
                                      "product_key long, product string, manufacturing_price decimal(18,2), sale_price decimal(18,2)")
-    report = report_country_product(fact, {"dim_country": countries, "dim_product": products})
+    report = report_from_facts("report_country_product", fact, {"dim_country": countries, "dim_product": products})
     expected = [(r.country, r.product) for r in report.collect()]
     assert expected == [("B", "q"), ("A", "p"), ("B", "p"), ("C", "p")]
     path = str(tmp_path / "r")
-    write_single_csv(report, path)
+    write_single_csv(report, path, report_order("report_country_product"))
     back = spark.read.options(header="true").csv(path).collect()
     assert [(r.country, r.product) for r in back] == expected
 
