@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,10 +117,16 @@ def write_batches(df: DataFrame, path: str, batches=None, by: str = BATCH, fmt:
 
 
 def observed_metrics(seen: Observation):
-    """Metrics gathered while writing, or None when Spark reported none."""
+    """Metrics gathered while writing, or None when Spark reported none.
+
+    Spark drops the metrics of a plan that it knows to be empty, and then fails an
+    assertion when they are read.
+    """
     try:
         return seen.get
-    except Exception:
+    except Py4JJavaError as error:
+        if "AssertionError" not in str(error.java_exception):
+            raise
         return None
 
 
