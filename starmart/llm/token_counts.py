@@ -8,7 +8,9 @@ through the tokenizer's merges once, and each task remembers recent results.
 
 from __future__ import annotations
 
+import json
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.decoders import ByteLevel
 
 from starmart.llm.tables import documents
 from starmart.llm.words import LOWER, find_words, text_blocks
@@ -23,10 +26,9 @@ from starmart.llm.words import LOWER, find_words, text_blocks
 TOKENIZER = "word_bpe_49k.json"
 #: Places for remembered words in each Python worker, 12 bytes each.
 REMEMBERED = 1 << 21
-_ALONE = np.zeros(256, dtype=bool)
-_ALONE[[ord(c) for c in ",."]] = True
+_PLAIN_CHARS = string.ascii_letters + string.digits
 _PLAIN = np.zeros(256, dtype=bool)
-_PLAIN[48:58] = _PLAIN[65:91] = _PLAIN[97:123] = True
+_PLAIN[[ord(c) for c in _PLAIN_CHARS]] = True
 
 
 def word_hashes(words: list[str]) -> np.ndarray:
@@ -38,13 +40,32 @@ def word_hashes(words: list[str]) -> np.ndarray:
 
 
 def whole_tokens(tokenizer: Tokenizer) -> np.ndarray:
-    """Hashes of the words that the vocabulary holds and that encode alone as one token."""
-    words = [tokenizer.decode([i]).strip() for i in range(tokenizer.get_vocab_size())]
-    words = sorted({w for w in words if w and len(w.split()) == 1 and "�" not in w})
+    """Hashes of the words that the vocabulary holds and that encode alone as one token.
+
+    A vocabulary may mark the ends of words and may write bytes as visible characters,
+    so each entry is tried without its mark, as it stands and turned back into text.
+    """
+    mark = json.loads(tokenizer.to_str())["model"].get("end_of_word_suffix") or ""
+    entries = [entry.removesuffix(mark) for entry in tokenizer.get_vocab()]
+    as_text = ByteLevel()
+    words = {w for e in entries for w in (e, as_text.decode([e])) if w.split() == [w] and "\ufffd" not in w}
+    words = sorted(words)
     tokens = tokenizer.encode_batch_fast(words, add_special_tokens=False)
     return word_hashes([w for w, t in zip(words, tokens) if len(t.ids) == 1])
 
 
+def ignores_case(tokenizer: Tokenizer) -> bool:
+    """Whether the letters A to Z count as a to z."""
+    rule = tokenizer.normalizer
+    return rule is not None and all(rule.normalize_str(c) == rule.normalize_str(c.lower()) for c in string.ascii_uppercase)
+
+
+def stands_alone(tokenizer: Tokenizer, mark: str) -> bool:
+    """Whether ``mark`` is split off when it ends a word, after any plain letter or digit."""
+    rule = tokenizer.pre_tokenizer
+    return rule is not None and all(rule.pre_tokenize_str(f"so{c}{mark}")[-1][1] == (3, 4) for c in _PLAIN_CHARS)
+
+
 class Counter:
     """Counts the tokens of words; a table of fixed size holds recent results."""
 
@@ -55,7 +76,12 @@ class Counter:
         self.words = np.zeros(REMEMBERED, dtype=np.uint64)
         self.counts = np.zeros(REMEMBERED, dtype=np.int32)
         self.remember(np.frombuffer(proven, dtype=np.uint64), 1)
-        self.mark = len(self.tokenizer.encode("a,", add_special_tokens=False).ids) - len(self.tokenizer.encode("a", add_special_tokens=False).ids)
+        self.ignores_case = ignores_case(self.tokenizer)
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = np.zeros(256, dtype=np.int64)
+        for mark in ",.":
+            if stands_alone(self.tokenizer, mark):
+                self.marks[ord(mark)] = len(self.tokenizer.encode(mark, add_special_tokens=False).ids)
 
     def remember(self, words: np.ndarray, counts) -> None:
         places = (words % np.uint64(REMEMBERED)).astype(np.int64)
@@ -65,12 +91,15 @@ class Counter:
 
     def count(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
         """Tokens of each text."""
-        if b"<|" not in data.tobytes():  # else case may tell a special string from others
-            data = LOWER[data]
+        if self.ignores_case:
+            lower = LOWER[data]
+            text = lower.tobytes()
+            if not any(s in text for s in self.special):  # else case may tell a special string from others
+                data = lower
         words = find_words(data, borders)
         sizes = words.ends - words.starts
-        marked = _ALONE[data[words.ends - 1]] & (sizes > 1) & _PLAIN[data[words.ends - 2]]
-        words.ends = words.ends - marked
+        marks = np.where((sizes > 1) & _PLAIN[data[words.ends - 2]], self.marks[data[words.ends - 1]], 0)
+        words.ends = words.ends - (marks > 0)
         hashes = words.hashes()
         places = (hashes % np.uint64(REMEMBERED)).astype(np.int64)
         counts = self.counts[places].astype(np.int64)
@@ -81,7 +110,7 @@ class Counter:
             found = np.array([len(t.ids) for t in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
             counts[new] = found[which]
             self.remember(distinct, found)
-        total = np.concatenate([[0], np.cumsum(counts + marked * self.mark)])[words.first]
+        total = np.concatenate([[0], np.cumsum(counts + marks)])[words.first]
         return np.diff(total)
 
 
@@ -105,7 +134,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     """Bytes and tokens of every whole text, exactly as the tokenizer counts them.
 
     ``tokenizer_path`` names a definition file of the tokenizers library, read
-    where the job is built; it must drop white space, else ValueError. No begin or
+    where the job is built; it must drop white space, and no special string may hold any,
+    else ValueError. No begin or
     end tokens are added; special strings inside texts count as the library
     handles them. Returns ``doc_id``, ``n_bytes`` and ``n_tokens``, one row per
     input row; a NULL text counts as empty.
@@ -114,7 +144,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         definition = file.read()
     tokenizer = Tokenizer.from_str(definition)
     both, one, two = (tokenizer.encode(t, add_special_tokens=False).ids for t in ("so \n it", "so", "it"))
-    if both != one + two:
+    if both != one + two or any(t.content.split() != [t.content] for t in tokenizer.get_added_tokens_decoder().values()):
         raise ValueError("the tokenizer must drop white space between words")
     proven = whole_tokens(tokenizer).tobytes()
     text = F.coalesce(F.col(text_col), F.lit(""))
