@@ -10,7 +10,7 @@ empty text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -107,6 +107,17 @@ def land_sales_files(rows: DataFrame, folder: str) -> None:
     )
 
 
+def landed_file() -> Column:
+    """The name a landed file came with, from the names of its folders."""
+    return F.concat(
+        F.lit("landing/sales/"),
+        F.col("source_system"),
+        F.lit("/sales-data-"),
+        F.date_format("batch_date", "yyyy-MM-dd"),
+        F.lit(".csv"),
+    )
+
+
 def scan_landed_sales(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
     """Read landed sales CSV with the declared schema, adding ``source_file``.
 
@@ -117,14 +128,7 @@ def scan_landed_sales(spark: SparkSession, folder: str, run_date=None) -> DataFr
     df = scan_csv(spark, folder, StructType(SALES_CSV_SCHEMA.fields + [StructField("source_system", StringType()), StructField("batch_date", DateType())]))
     if run_date is not None:
         df = df.where(F.col("batch_date") == F.lit(str(run_date)).cast("date"))
-    source = F.concat(
-        F.lit("landing/sales/"),
-        F.col("source_system"),
-        F.lit("/sales-data-"),
-        F.date_format("batch_date", "yyyy-MM-dd"),
-        F.lit(".csv"),
-    )
-    return df.select(source.alias("source_file"), *[f.name for f in SALES_CSV_SCHEMA.fields])
+    return df.select(landed_file().alias("source_file"), *[f.name for f in SALES_CSV_SCHEMA.fields])
 
 
 def write_single_csv(df: DataFrame, folder: str, order) -> None:
