@@ -1,8 +1,7 @@
 """Quality of whole texts: random-indexing word vectors and a small neural network.
 
-Random indexing gives every word a sparse random vector and sums, over a bounded
-labelled sample, the random vectors of its neighbours: words used alike get similar
-vectors. A text is the mean of its words' vectors plus a few figures on how they
+Random indexing gives every word a sparse random vector and sums, over all texts,
+the random vectors of its neighbours: words used alike get similar vectors. A text is the mean of its words' vectors plus a few figures on how they
 spread. A two-layer network turns that into a probability, calibrated by a
 temperature fitted on part of the sample that the network did not see.
 """
@@ -26,6 +25,9 @@ HIDDEN = 32
 #: Labelled documents that are learned from, at most.
 SAMPLE = 20_000
 
+#: Parts that the sums of all words are split into, to be added up by separate tasks.
+PARTS = 64
+
 _DRAWS = mix(np.arange(BUCKETS * FILLED, dtype=np.uint64)).reshape(BUCKETS, FILLED)
 _PLACES = (_DRAWS % np.uint64(WIDTH)).astype(np.int64)
 _SIGNS = np.where(_DRAWS >> np.uint64(63), 1.0, -1.0)
@@ -43,7 +45,10 @@ def _buckets(words) -> np.ndarray:
 
 
 def _neighbours(batches):
-    """Sum of the random vectors of each word's two neighbours on either side."""
+    """Sum of the random vectors of each word's two neighbours on either side, in parts.
+
+    The sums are whole numbers, so the order in which tasks add them changes nothing.
+    """
     total = np.zeros(BUCKETS * WIDTH)
     for part, words in word_blocks(batches, "text", classes=LETTER_CLASS):
         own, texts = _buckets(words), np.repeat(np.arange(len(part)), np.diff(words.first))
@@ -51,10 +56,36 @@ def _neighbours(batches):
             a, b = own[:-step], own[step:]
             same = texts[:-step] == texts[step:]
             a, b = a[same], b[same]
-            for k in range(FILLED):
-                total += np.bincount(a * WIDTH + _PLACES[b, k], weights=_SIGNS[b, k], minlength=len(total))
-                total += np.bincount(b * WIDTH + _PLACES[a, k], weights=_SIGNS[a, k], minlength=len(total))
-    yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["total"])
+            a, b = np.concatenate([a, b]), np.concatenate([b, a])
+            places, signs = a[:, None] * WIDTH + _PLACES[b], _SIGNS[b]
+            total += np.bincount(places.ravel(), weights=signs.ravel(), minlength=len(total))
+    yield _parts(dict(enumerate(np.split(total.astype(np.int64), PARTS))))
+
+
+def _parts(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())], ["part", "sums"])
+
+
+def _add_up(batches):
+    sums = {}
+    for batch in batches:
+        for part, values in zip(batch.column(0).to_pylist(), batch.column(1)):
+            sums[part] = sums.get(part, 0) + np.frombuffer(values.as_buffer(), dtype=np.int64)
+    yield _parts(sums)
+
+
+def word_vectors(texts: DataFrame) -> np.ndarray:
+    """Vectors of length 1 for all words of the column ``text``, one for each bucket of words.
+
+    Each task sends sums of a fixed size, and the result has that size too,
+    whatever the number of texts.
+    """
+    schema = "part int, sums binary"
+    parts = texts.select("text").mapInArrow(_neighbours, schema).repartition(PARTS, "part").mapInArrow(_add_up, schema).collect()
+    sums = {r["part"]: np.frombuffer(r["sums"], dtype=np.int64) for r in parts}
+    empty = np.zeros(BUCKETS * WIDTH // PARTS, dtype=np.int64)
+    vectors = np.concatenate([sums.get(i, empty) for i in range(PARTS)]).reshape(BUCKETS, WIDTH)
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)).astype(np.float32)
 
 
 def pooled(words, vectors: np.ndarray, indexes: np.ndarray) -> np.ndarray:
@@ -130,15 +161,13 @@ def _score(vectors: np.ndarray, network: Network):
 def score_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Probability that each whole text is of good quality.
 
-    ``labelled`` has ``label`` (0 or 1) and ``text``; it must be bounded, since the
+    The word vectors come from all of ``docs`` and need no labels. ``labelled`` has ``label`` (0 or 1) and ``text``; it must be bounded, since the
     network is fitted in one place. Returns ``doc_id`` and ``score``, one row per
     input row. NULL and empty texts share one score, that of a text without words.
     Without labelled texts every score is 0.5.
     """
-    totals = labelled.select("text").repartition(8).mapInArrow(_neighbours, "total binary").collect()
-    vectors = sum((np.frombuffer(r["total"], dtype=np.float32) for r in totals), np.zeros(BUCKETS * WIDTH, np.float32)).reshape(BUCKETS, WIDTH)
-    vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    vectors = word_vectors(texts)
     rows = labelled.select("label", "text").mapInArrow(_pool(vectors), "label int, figures binary").collect()
     if not rows:
         return texts.select("doc_id", F.lit(0.5).alias("score"))

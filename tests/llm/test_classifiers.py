@@ -4,9 +4,10 @@ import itertools
 
 import numpy as np
 
-from starmart.llm.quality import document_quality, score_quality
+from starmart.llm.quality import _buckets, document_quality, index_vectors, score_quality, word_vectors
 from starmart.llm.tables import documents, read_table
 from starmart.llm.toxicity import chain_logits, document_toxicity, score_toxicity, telling_features
+from starmart.llm.words import LETTER_CLASS, find_words
 
 
 def held_out_rates(spark, root, job, label):
@@ -56,6 +57,20 @@ def test_rare_toxic_words_are_learned():
     assert telling_features(clean, toxic, 18_000, 2000).tolist() == [True, False, False, False, False]
 
 
+def test_word_vectors_sum_the_neighbours_in_all_texts(spark, texts):
+    rows = ["a b c d, a b", "c a", "", None, "e", "a b c d, a b"]
+    want, random = np.zeros((8192, 64)), index_vectors()
+    for row in rows:
+        data = np.frombuffer((row or "").encode(), dtype=np.uint8)
+        own = _buckets(find_words(data, np.array([0, len(data)]), LETTER_CLASS))
+        for i, word in enumerate(own):
+            for j in (i - 2, i - 1, i + 1, i + 2):
+                if 0 <= j < len(own):
+                    want[word] += random[own[j]]
+    want /= np.maximum(np.linalg.norm(want, axis=1, keepdims=True), 1e-6)
+    assert np.allclose(word_vectors(texts(rows).repartition(3)), want, atol=1e-6) and want.any()
+
+
 def test_quality_of_odd_texts(spark, texts):
     labelled = spark.createDataFrame([(i % 2, "good words in a line" if i % 2 else "@@ @@ !!") for i in range(50)], "label int, text string")
     got = {r.doc_id: r.score for r in score_quality(texts([None, "", "good words", "@@ !!", "a " * 100_000]), labelled).collect()}
