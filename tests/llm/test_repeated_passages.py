@@ -5,7 +5,7 @@ import random
 import re
 from collections import Counter
 
-from starmart.llm.repeated_passages import documents_without_repeats, remove_repeats
+from starmart.llm.repeated_passages import documents_without_repeats, greedy_factors, remove_repeats
 from starmart.llm.tables import documents
 
 
@@ -34,8 +34,24 @@ def test_odd_texts(texts):
     passage, short = some(60), some(34)
     rows = [None, "", " \n ", "one", passage, f" {passage}\n", f"{some(50)} {passage}\t\t {some(9)} {passage} end", short, short, f"é {short} ü", f"x {short} ü"]
     rows += ["a " * 300, "a b " * 40, some(40_000, 3), f"{passage[:200]} cut", "y" * 3000 + " " + passage]
-    got = {r.document.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeats(texts(rows)).collect()}
+    found = sorted(remove_repeats(texts(rows)).collect(), key=lambda r: r.document.doc_id)
+    got = {r.document.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found}
     assert got == dict(enumerate(expected(rows)))
+    words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in rows]
+    for r in found:
+        own, end = r.document.doc_id, 0
+        for f in r.factors:
+            assert f.start >= end and (own, f.start) != (f.reference, f.position)
+            assert words[own][f.start : f.start + f.n] == words[f.reference][f.position : f.position + f.n]
+            end = f.start + f.n
+        assert sum(f.n for f in r.factors) == r.n_removed
+    assert [tuple(f) for f in found[5].factors] == [(0, 60, 4, 0)]  # one text holds the whole passage
+
+
+def test_greedy_factors():
+    spans = [(0, 35, 7, 100), (1, 36, 7, 101), (10, 60, 8, 0), (30, 50, 9, 0), (60, 70, 7, 160), (80, 90, 5, 5), (80, 95, 6, 6), (95, 99, 6, 21)]
+    assert greedy_factors(spans) == [(0, 36, 7, 100), (36, 24, 8, 26), (60, 10, 7, 160), (80, 19, 6, 6)]
+    assert greedy_factors([]) == []
 
 
 def test_repeated_rows_and_missing_ids(texts):
