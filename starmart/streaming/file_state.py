@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.sources import storage
-from starmart.sources.feed import batch_date
+from starmart.sources.landings import index_landings
 
 PART = "batch_date"
 
@@ -25,23 +25,25 @@ PART = "batch_date"
 def replace_file_contributions(
     batch: DataFrame,
     state_path: str,
-    contribute: Callable[[DataFrame, DataFrame | None, str], DataFrame],
+    contribute: Callable[[DataFrame, DataFrame, DataFrame | None, str], DataFrame],
 ) -> None:
     """Merge one micro-batch into the per-file state table.
 
-    ``contribute(batch, stored, state_path)`` maps the micro-batch's rows
-    (all landings in it; most contributions use each file's latest) and the
-    stored state of its batch dates (or None) to contribution rows,
-    which must carry ``source_file``, ``landed_at`` and ``batch_date``.
+    ``contribute(batch, index, stored, state_path)`` maps the micro-batch's rows
+    (all landings in it; most contributions use each file's latest), the index
+    of its landings and the stored state of its batch dates (or None) to
+    contribution rows, which must carry ``source_file``, ``landed_at`` and ``batch_date``.
     A stored contribution of the same file with a later ``landed_at`` wins,
     so landings that arrive out of order cannot roll a file back.
     """
     spark = batch.sparkSession
-    files = batch.groupBy("source_file").agg(F.max("landed_at").alias("new_landed_at"), F.max(batch_date()).alias(PART))
+    index = index_landings(batch)
+    files = index.where("latest").select("source_file", F.col("landed_at").alias("new_landed_at"), PART)
     dates = sorted({r[0] for r in files.select(PART).distinct().collect() if r[0] is not None})
     present = [d.isoformat() for d in dates if storage.table_exists(spark, f"{state_path}/{PART}={d.isoformat()}")]
-    stored = storage.read_partitions(spark, state_path, present, by=PART) if present else None
-    fresh = contribute(batch, stored, state_path)
+    # The merge replaces the partitions it reads, so those few are copied first; new rows are written once.
+    stored = storage.stored(storage.read_partitions(spark, state_path, present, by=PART), "replaced-state") if present else None
+    fresh = contribute(batch, index, stored, state_path)
     if stored is not None:
         marked = stored.join(files.drop(PART), "source_file", "left")
         keep_old = marked.where(
@@ -56,12 +58,8 @@ def replace_file_contributions(
         merged = keep_old.unionByName(fresh.select(*keep_old.columns), allowMissingColumns=False)
     else:
         merged = fresh
-    # The merge reads the partitions it replaces, so it is materialised in
-    # the checkpoint folder first; this also cuts the lineage per batch.
-    merged = merged.checkpoint(eager=True)
     storage.write_batches(merged, state_path, batches=[d.isoformat() for d in dates], by=PART)
-    landed = batch.select("source_file", "landed_at", batch_date().alias(PART)).distinct()
-    landed.write.mode("append").parquet(landings_path(state_path))
+    index.select("source_file", "landed_at", PART).write.mode("append").parquet(landings_path(state_path))
 
 
 def landings_path(state_path: str) -> str:
@@ -80,7 +78,7 @@ def run_stream(
     source: DataFrame,
     state_path: str,
     checkpoint: str,
-    contribute: Callable[[DataFrame, DataFrame | None, str], DataFrame],
+    contribute: Callable[[DataFrame, DataFrame, DataFrame | None, str], DataFrame],
     name: str,
 ) -> None:
     """Process everything available in ``source`` and stop (``availableNow``).

@@ -22,7 +22,6 @@ from starmart.operators.model import DIMENSIONS, dim_country
 from starmart.plans.silver import SILVER_SALES_COLUMNS, silver_countries, silver_sales
 from starmart.plans.sql_parts import LATEST, SILVER, batch, with_
 from starmart.sources import storage
-from starmart.sources.feed import batch_date
 from starmart.sources.landings import latest_landing
 from starmart.streaming import file_state
 from starmart.streaming.landing_log import append_landings, landing_waves, read_log, wave_rows
@@ -33,7 +32,7 @@ LINEAGE = ("source_file", "landed_at")
 def stream_in_waves(
     spark: SparkSession,
     feed: DataFrame,
-    contribute: Callable[[DataFrame, DataFrame | None, str], DataFrame],
+    contribute: Callable[[DataFrame, DataFrame, DataFrame | None, str], DataFrame],
     name: str,
     unit: str = "quarter",
     store: str | None = None,
@@ -41,15 +40,16 @@ def stream_in_waves(
     """Replay ``feed`` into a landing log and stream it wave by wave; returns the state path."""
     base = store or storage.work_root(spark, name)
     log, state, checkpoint = f"{base}/log", f"{base}/state", f"{base}/checkpoint"
-    for wave in landing_waves(feed, unit):
-        append_landings(wave_rows(feed, wave, unit), log)
+    waves = landing_waves(feed, unit)
+    for wave, following in zip(waves, [*waves[1:], None]):
+        append_landings(wave_rows(feed, wave, following), log)
         file_state.run_stream(read_log(spark, log), state, checkpoint, contribute, f"{name}_{id(base)}")
     return state
 
 
 def _silver_contribution(aliases: DataFrame):
-    def contribute(rows: DataFrame, stored: DataFrame | None, state_path: str) -> DataFrame:
-        cleaned = silver_sales(latest_landing(rows), aliases, keep=LINEAGE)
+    def contribute(rows: DataFrame, index: DataFrame, stored: DataFrame | None, state_path: str) -> DataFrame:
+        cleaned = silver_sales(latest_landing(rows, index), aliases, keep=LINEAGE)
         return cleaned.withColumn(file_state.PART, F.col("_ingestion_date"))
 
     return contribute
@@ -63,9 +63,9 @@ def stream_sales_to_silver_job(spark: SparkSession, root: str, store: str | None
 
 
 def _quality_contribution(aliases: DataFrame):
-    def contribute(rows: DataFrame, stored: DataFrame | None, state_path: str) -> DataFrame:
-        card = file_scorecard(latest_landing(rows), aliases).drop("landings")
-        seen = rows.groupBy("source_file").agg(F.collect_set("landed_at").alias("new_seen"))
+    def contribute(rows: DataFrame, index: DataFrame, stored: DataFrame | None, state_path: str) -> DataFrame:
+        card = file_scorecard(latest_landing(rows, index), aliases).drop("landings")
+        seen = index.groupBy("source_file").agg(F.collect_set("landed_at").alias("new_seen"))
         card = card.join(seen, "source_file", "left")
         if stored is not None:
             before = stored.groupBy("source_file").agg(F.flatten(F.collect_list("seen")).alias("old_seen"))
@@ -106,11 +106,11 @@ def _micros(c) -> F.Column:
 
 
 def _watermark_contribution(aliases: DataFrame, allowed_days: int = 7):
-    def contribute(rows: DataFrame, stored: DataFrame | None, state_path: str) -> DataFrame:
+    def contribute(rows: DataFrame, index: DataFrame, stored: DataFrame | None, state_path: str) -> DataFrame:
         spark = rows.sparkSession
         # Every landing counts for the watermark, including ones a later copy replaces.
-        landings = rows.select("source_file", "landed_at", batch_date().alias("landing_batch")).distinct()
-        rows = latest_landing(rows)
+        landings = index.select("source_file", "landed_at", F.col("batch_date").alias("landing_batch"))
+        rows = latest_landing(rows, index)
         first_new = landings.agg(F.min("landed_at")).first()[0]
         # Greatest batch date landed before this micro-batch, by files without a kept row too.
         before = None
@@ -155,8 +155,8 @@ def stream_daily_sales_watermark_job(spark: SparkSession, root: str, store: str
 
 
 def _report_contribution(aliases: DataFrame):
-    def contribute(rows: DataFrame, stored: DataFrame | None, state_path: str) -> DataFrame:
-        cleaned = silver_sales(latest_landing(rows), aliases, keep=LINEAGE)
+    def contribute(rows: DataFrame, index: DataFrame, stored: DataFrame | None, state_path: str) -> DataFrame:
+        cleaned = silver_sales(latest_landing(rows, index), aliases, keep=LINEAGE)
         return cleaned.groupBy(
             "source_file", "landed_at", F.col("_ingestion_date").alias(file_state.PART), "country", "product"
         ).agg(

@@ -35,8 +35,13 @@ def landing_waves(feed: DataFrame, unit: str = "month") -> list:
     number of waves is bounded by the calendar, not by the data.
     """
     period = F.date_trunc(unit, "landed_at").alias("wave")
-    return [r[0] for r in feed.select(period).distinct().orderBy("wave").collect()]
+    return [r[0] for r in feed.select(period).where("wave is not null").distinct().orderBy("wave").collect()]
 
 
-def wave_rows(feed: DataFrame, wave, unit: str = "month") -> DataFrame:
-    return feed.where(F.date_trunc(unit, "landed_at") == F.lit(wave))
+def wave_rows(feed: DataFrame, wave, following=None) -> DataFrame:
+    """Rows of the wave that begins at ``wave``, up to the ``following`` one.
+
+    The bounds are compared with ``landed_at`` itself, so that a scan skips other waves.
+    """
+    rows = feed.where(F.col("landed_at") >= F.lit(wave))
+    return rows if following is None else rows.where(F.col("landed_at") < F.lit(following))
