@@ -4,7 +4,7 @@ Sale dates arrive as text in several forms. Only two are accepted, and
 each only when it covers the whole text with a four-digit year and
 two-digit month and day that form a real calendar date. The regular
 expression guard rejects near misses (single digits, spaces, times,
-five-digit years) that a lenient parser would accept; ``try_to_date``
+five-digit years) that a lenient parser would accept; parsing
 then rejects impossible dates such as 30 February without failing the
 query.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Accepted sale-date formats, in the order they are tried:
 # (label, Spark datetime pattern, whole-text guard).
-ISO = ("iso", "yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+ISO = ("iso", "yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
 DAY_FIRST = ("day_first", "dd/MM/yyyy", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
 SALE_DATE_FORMATS = (ISO, DAY_FIRST)
 
@@ -29,7 +29,8 @@ def parse_with(c, fmt: tuple[str, str, str]) -> Column:
     """Date from text in one format, NULL unless the whole text fits."""
     c = _col(c)
     _, pattern, guard = fmt
-    return F.when(c.rlike(guard), F.try_to_date(c, pattern))
+    # A cast reads ISO dates several times as fast as a pattern does.
+    return F.when(c.rlike(guard), c.try_cast("date") if pattern == ISO[1] else F.try_to_date(c, pattern))
 
 
 def parse_date(c, formats=SALE_DATE_FORMATS) -> Column:

@@ -18,8 +18,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from starmart.functions.dates import iso_date
-
 # The 16 columns of a landed sales CSV, in file order.
 FEED_COLUMNS = (
     "segment",
@@ -76,7 +74,7 @@ _SYSTEM = r"([^/]+)/[^/]+$"
 def batch_date(source_file="source_file") -> Column:
     """The batch (run) date: the yyyy-MM-dd in the file name."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
-    return iso_date(F.regexp_extract(c, _BATCH_NAME, 1))
+    return F.regexp_extract(c, _BATCH_NAME, 1).try_cast("date")
 
 
 def source_system(source_file="source_file") -> Column:
