@@ -9,7 +9,7 @@ from starmart.functions.money import TOTAL
 from starmart.plans.lakehouse import Lakehouse, load_batches
 from starmart.plans.silver import silver_countries, silver_sales
 from starmart.sources import storage
-from starmart.sources.landings import index_landings, latest_landing
+from starmart.sources.landings import index_landings, latest_dated
 
 #: What is derived from each silver table and holds its countries.
 DEPENDENT = {"silver_sales": "fact_sales", "silver_countries": "dim_country"}
@@ -34,7 +34,7 @@ def change_aliases(house: Lakehouse, feed: DataFrame, snapshots: DataFrame, old:
     batches = index.where("batch_date is not null").select("batch_date").distinct()
     as_typed = new.limit(0)
     silver = {
-        "silver_sales": silver_sales(latest_landing(feed, index), as_typed).where(F.col(storage.BATCH).isNotNull()),
+        "silver_sales": silver_sales(latest_dated(feed, index), as_typed, batch="batch_date").where(F.col(storage.BATCH).isNotNull()),
         "silver_countries": silver_countries(batches, snapshots, as_typed).withColumn("sales", F.lit(None).cast("decimal(18,2)")),
     }
     parts = []
@@ -46,7 +46,7 @@ def change_aliases(house: Lakehouse, feed: DataFrame, snapshots: DataFrame, old:
     for r in found.select("table_name", "batch_date").collect():
         dates[r.table_name].append(r.batch_date)
     for name, hit in dates.items():
-        load_batches(house, feed, new, snapshots, hit, record=False, land=False, tables=(name, DEPENDENT[name]), reports=name == "silver_sales")
+        load_batches(house, feed, new, snapshots, hit, record=False, land=False, tables=(name, DEPENDENT[name]), reports=name == "silver_sales", landings=index)
     if dates["silver_countries"]:
         house.merge_dimensions({}, rebuild=True)
     return found

@@ -34,7 +34,7 @@ from starmart.plans.silver import silver_countries, silver_sales
 from starmart.sources import storage
 from starmart.sources.csv import land_sales_files, scan_landed_sales, write_single_csv, write_snapshot_file
 from starmart.sources.feed import batch_date
-from starmart.sources.landings import index_landings, latest_landing
+from starmart.sources.landings import index_landings, latest_dated, latest_landing
 from starmart.sources.snapshots import read_snapshot_files, restamped, snapshot_file_name, snapshot_in_effect, valid_snapshots
 
 DIMENSION_TABLES = GOLD_TABLES[:-1]
@@ -322,6 +322,7 @@ def load_batches(
     land: bool = True,
     tables=SILVER_TABLES + GOLD_TABLES,
     reports: bool = True,
+    landings: DataFrame | None = None,
 ) -> list[dt.date]:
     """Process many batch dates at once through landing, silver and gold.
 
@@ -334,28 +335,29 @@ def load_batches(
     from them; without it silver is cleaned straight from the feed rows.
     ``tables`` names the stored tables to write; gold is built from stored
     silver when silver is written, else from silver cleaned in the same
-    plan. ``reports`` keeps the tables up to date that reports read. Returns the
-    batch dates processed.
+    plan. ``reports`` keeps the tables up to date that reports read. ``landings`` is
+    the feed's index of landings, if the caller has it. Returns the batch dates
+    processed.
     """
     spark = house.spark
-    rows = feed
-    if dates is not None:
-        wanted = sorted({as_date(x) for x in dates})
-        if not wanted:
-            return []
-        rows = feed.where(batch_date().isin(wanted))
-    landings = index_landings(rows)
+    wanted = None if dates is None else sorted({as_date(x) for x in dates})
+    if wanted == []:
+        return []
+    if landings is None:
+        landings = index_landings(feed if wanted is None else feed.where(batch_date().isin(wanted)))
+    elif wanted is not None:
+        landings = landings.where(F.col("batch_date").isin(wanted))
     processed = sorted(r[0] for r in landings.where("batch_date is not null").select("batch_date").distinct().collect())
     if not processed:
         return []
     batches = _batch_frame(spark, processed)
     if land:
-        land_sales_files(latest_landing(rows, landings), house.landing_sales)
-        source = house.scan_landed().where(batch_date().isin(processed))
+        land_sales_files(latest_landing(feed, landings), house.landing_sales)
+        cleaned = silver_sales(house.scan_landed().where(batch_date().isin(processed)), aliases)
     else:
-        source = latest_landing(rows, landings)
+        cleaned = silver_sales(latest_dated(feed, landings), aliases, batch="batch_date")
     silver = {
-        "silver_sales": silver_sales(source, aliases),
+        "silver_sales": cleaned,
         "silver_countries": silver_countries(batches, snapshots, aliases),
     }
     stored = [t for t in SILVER_TABLES if t in tables]

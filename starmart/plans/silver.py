@@ -48,7 +48,7 @@ SILVER_COUNTRIES_COLUMNS = (
 )
 
 
-def silver_sales(latest: DataFrame, aliases: DataFrame, source: str = DATA_SOURCE, keep=()) -> DataFrame:
+def silver_sales(latest: DataFrame, aliases: DataFrame, source: str = DATA_SOURCE, keep=(), batch: str | None = None) -> DataFrame:
     """Clean landed sales lines (already reduced to each file's latest landing).
 
     - ``date``: ``sale_date`` as yyyy-MM-dd, else dd/MM/yyyy, else NULL;
@@ -61,7 +61,8 @@ def silver_sales(latest: DataFrame, aliases: DataFrame, source: str = DATA_SOURC
     - money as ``decimal(18,2)``; ``year`` from ``year_number``;
     - ``_ingestion_date`` is the file's batch date, never the sale date.
 
-    ``keep`` names input columns to carry along (for example lineage).
+    ``keep`` names input columns to carry along (for example lineage). ``batch`` names
+    the input column with the batch date; without it, the date is read from each line's file name.
     """
     kept = drop_incomplete(latest, ("country", "product"))
     mapped = canonicalize_values(kept, "country", aliases)
@@ -76,7 +77,7 @@ def silver_sales(latest: DataFrame, aliases: DataFrame, source: str = DATA_SOURC
         "month_name",
         F.col("year_number").alias("year"),
         parse_date("sale_date").alias("date"),
-        batch_date("source_file").alias("_ingestion_date"),
+        (batch_date("source_file") if batch is None else F.col(batch)).alias("_ingestion_date"),
         F.lit(source).alias("_data_source"),
         *keep,
     )

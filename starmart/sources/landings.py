@@ -36,6 +36,11 @@ def lines_of(feed: DataFrame, landings: DataFrame) -> DataFrame:
     return feed.join(landings.select("source_file", "landed_at"), ["source_file", "landed_at"], "left_semi")
 
 
+def latest_dated(feed: DataFrame, index: DataFrame) -> DataFrame:
+    """Lines of each file's latest landing with its ``batch_date``, which the index has found once per file."""
+    return feed.join(index.where("latest").select("source_file", "landed_at", "batch_date"), ["source_file", "landed_at"])
+
+
 def latest_landing(feed: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Lines of each file's latest landing; the index is built if none is given."""
     return lines_of(feed, (index or index_landings(feed)).where("latest"))
